@@ -61,8 +61,10 @@ def salted_sales_join(sales: DataFrame, products: DataFrame, top: int = DEFAULT_
 def skewed_avg_revenue(sales: DataFrame, products: DataFrame, top: int = DEFAULT_TOP, factor: int = DEFAULT_FACTOR) -> DataFrame:
     """Mean of price times pieces over all joined sales, and the number of joined sales."""
     joined = salted_sales_join(sales, products, top, factor)
+    revenue = F.col("price") * F.col("num_pieces_sold")
+    # Exact decimal sum, divided in double: a decimal average would round at 6 places first.
     return joined.agg(
-        F.avg(F.col("price") * F.col("num_pieces_sold")).cast("double").alias("avg_revenue"),
+        (F.sum(revenue).cast("double") / F.count(revenue)).alias("avg_revenue"),
         F.count(F.lit(1)).alias("joined_cnt"),
     )
 

@@ -69,7 +69,9 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, name: str, base: str | None = None, spark: SparkSession | None = None) -> str:
+def write_snapshot(
+    df: DataFrame, name: str, base: str | None = None, spark: SparkSession | None = None, partition_by: list[str] | None = None
+) -> str:
     """Write ``df`` as a new Parquet table snapshot and return its path.
 
     Each run writes a fresh folder ``<base>/<name>/run=<id>``, so nothing
@@ -78,5 +80,8 @@ def write_snapshot(df: DataFrame, name: str, base: str | None = None, spark: Spa
     spark = spark or df.sparkSession
     root = (base or output_dir(spark)).rstrip("/")
     path = f"{root}/{name}/run={new_run_id()}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
