@@ -70,14 +70,15 @@ def bars_above_high_trend(bars: DataFrame) -> DataFrame:
 
 
 def _envelope_points(bars: DataFrame) -> DataFrame:
+    """Highs (upper side) and lows (lower side) of every bar, generated from one row so the
+    ticker partitioning of the ordinals carries into the search."""
     ords = bar_ordinals(bars, ("high", "low", "close"))
-    upper = ords.where(F.col("high").isNotNull()).select(
-        "ticker", F.lit("upper").alias("side"), "day", "x", F.col("high").alias("y"), "close"
+    sides = F.array(
+        F.struct(F.lit("upper").alias("side"), F.col("high").alias("y")),
+        F.struct(F.lit("lower").alias("side"), F.col("low").alias("y")),
     )
-    lower = ords.where(F.col("low").isNotNull()).select(
-        "ticker", F.lit("lower").alias("side"), "day", "x", F.col("low").alias("y"), "close"
-    )
-    return upper.unionByName(lower)
+    points = ords.select("ticker", "day", "x", "close", F.inline(sides))
+    return points.where(F.col("y").isNotNull()).select("ticker", "side", "day", "x", "y", "close")
 
 
 def envelopes(bars: DataFrame) -> DataFrame:
