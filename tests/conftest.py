@@ -26,6 +26,8 @@ def data_root() -> str:
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=8, app="tally-tests")
     session.sparkContext.setLogLevel("ERROR")
+    # Print pushed filters in full so plan tests can read them.
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tally-test-ckpt-"))
     session.conf.set("tally.output.dir", tempfile.mkdtemp(prefix="tally-test-out-"))
