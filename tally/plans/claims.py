@@ -45,7 +45,7 @@ def kept_claim_records(records: DataFrame, since: str | None, extra: tuple[str,
     if since is not None:
         cond = cond & (F.col("create_dt") >= since_ts(since))
     kept = records.select("record_id", "create_dt", "record_sub_type_cd", *extra).where(cond)
-    return kept.dropDuplicates(["record_id"])
+    return distinct_by_key(kept, "claim_records")
 
 
 def weekly_claim_counts(records: DataFrame, since: str | None = WEEKLY_SINCE, by: tuple[str, ...] = ()) -> DataFrame:
@@ -98,7 +98,7 @@ def weekly_claim_type_pivot(records: DataFrame) -> DataFrame:
 
 def daily_record_type_counts(records: DataFrame) -> DataFrame:
     """Distinct records per calendar day and sub-type code as stored (NULL is its own code)."""
-    distinct = records.select("record_id", "create_dt", "record_sub_type_cd").dropDuplicates(["record_id"])
+    distinct = distinct_by_key(records.select("record_id", "create_dt", "record_sub_type_cd"), "claim_records")
     return distinct.groupBy(F.to_date("create_dt").alias("day"), "record_sub_type_cd").agg(
         F.count(F.lit(1)).alias("record_cnt")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tally.operators.metrics import conditional_count, pct_change
 from tally.plans.claims import EXTENDED_PROGRAM, active_determination_keys
 from tally.sources.sinks import write_report
-from tally.sources.tables import read_table
+from tally.sources.tables import distinct_by_key, read_table
 
 SUPPLEMENT_SINCE = "2020-03-29"
 SUPPLEMENT_AMOUNT = 600
@@ -32,12 +32,12 @@ def state_payments(payments: DataFrame, cond: Column | None = None, cols: tuple[
     c = F.col("source_cd") == "STATE"
     if cond is not None:
         c = c & cond
-    return payments.where(c).select(*cols).dropDuplicates(["payment_id"])
+    return distinct_by_key(payments.where(c).select(*cols), "benefit_payments")
 
 
 def external_weeks(payments: DataFrame) -> DataFrame:
     """External-programme rows, one per ``payment_id``."""
-    return payments.where(F.col("source_cd") == "EXT").select("payment_id", "claimant_id", "rqst_wk_dt").dropDuplicates(["payment_id"])
+    return distinct_by_key(payments.where(F.col("source_cd") == "EXT").select("payment_id", "claimant_id", "rqst_wk_dt"), "benefit_payments")
 
 
 def supplement_payments(payments: DataFrame, since: str = SUPPLEMENT_SINCE, supplement: int = SUPPLEMENT_AMOUNT) -> DataFrame:

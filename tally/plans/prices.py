@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.envelopes import envelope_search
 from tally.operators.regression import ols_fit, side_of_line
-from tally.sources.tables import read_table
+from tally.sources.tables import distinct_by_key, read_table
 
 RANGE_START = "2020-03-01"
 RANGE_END = "2020-04-13"
@@ -25,7 +25,7 @@ def price_range_scan(bars: DataFrame, start: str = RANGE_START, end: str = RANGE
     cond = F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     if tickers:
         cond = cond & F.col("ticker").isin(tickers)
-    return bars.where(cond).select("ticker", "day", "open", "high", "low", "close", "volume").dropDuplicates(["ticker", "day"])
+    return distinct_by_key(bars.where(cond).select("ticker", "day", "open", "high", "low", "close", "volume"), "price_bars")
 
 
 def bar_ordinals(bars: DataFrame, cols: tuple[str, ...] = ()) -> DataFrame:

@@ -20,12 +20,12 @@ from tally.operators.skew import (
     replicate_hot_keys,
     salt_fact,
 )
-from tally.sources.tables import read_table
+from tally.sources.tables import distinct_by_key, read_table
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
     """One row per order (extract copies removed), only the columns the revenue queries use."""
-    return sales.select("order_id", "product_id", "num_pieces_sold").dropDuplicates(["order_id"])
+    return distinct_by_key(sales.select("order_id", "product_id", "num_pieces_sold"), "product_sales")
 
 
 def hot_products(sales: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:

@@ -100,9 +100,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_by_key(df: DataFrame, name: str) -> DataFrame:
-    """Drop extract copies: rows equal in the table's key columns are identical, so keep one.
+    """Drop extract copies: rows equal in the table's key columns are whole-row copies, so keep one.
 
+    Because copies are identical, removing duplicate rows of any projection
+    that keeps the key is the same as keeping one row per key; ``distinct()``
+    plans a hash aggregate with map-side combining even when string columns
+    are carried, where a per-key ``first()`` would fall back to sorting.
     Select the needed columns and filter *before* calling this, so the shuffle
-    on the key moves as little data as possible.
+    moves as little data as possible.
     """
-    return df.dropDuplicates(KEY_COLUMNS[name])
+    missing = [k for k in KEY_COLUMNS[name] if k not in df.columns]
+    if missing:
+        raise ValueError(f"copy removal needs the key columns {missing}")
+    return df.distinct()
