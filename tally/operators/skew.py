@@ -116,3 +116,28 @@ def heavy_hitters(df: DataFrame, key: str, distinct_on: str, share: float = 0.01
     est = sketches.select(key, F.hll_sketch_estimate("sk").cast("double").alias("est_cnt")).checkpoint()
     total = est.agg(F.sum("est_cnt")).scalar()
     return est.where(F.col("est_cnt") >= F.lit(0.75 * share) * total)
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    salt_source: list[str],
+    how: str = "inner",
+    max_broadcast_rows: int = 2_000_000,
+    top: int = DEFAULT_TOP,
+    factor: int = DEFAULT_FACTOR,
+) -> DataFrame:
+    """Join a fact table to a dimension unique on ``key``, safe against hot keys.
+
+    The dimension is counted first (one cheap aggregate).  Up to
+    ``max_broadcast_rows`` rows it is broadcast, so the fact side is never
+    shuffled at all; beyond that the join falls back to ``salted_join``, which
+    spreads the fact's hottest keys over ``factor`` tasks.  ``how`` is
+    ``inner`` or ``left`` (fact rows kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    if dim.count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), key, how)
+    return salted_join(fact, dim, key, salt_source, top=top, factor=factor, how=how)
