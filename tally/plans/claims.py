@@ -113,6 +113,21 @@ def claim_week_calendar(records: DataFrame) -> DataFrame:
     )
 
 
+def office_claims_trend(records: DataFrame, since: str = WEEKLY_SINCE) -> DataFrame:
+    """Per office: least-squares trend of weekly initial claims on the week (x = weeks since 1970-01-04).
+
+    One point per office and reported week; the slope is the change in initial
+    claims per week, with r squared, p-value and standard error of the slope.
+    """
+    from tally.operators.regression import ols_fit
+
+    counts = weekly_claim_counts(records, since, by=("office_cd",))
+    points = counts.select(
+        "office_cd", (F.datediff("week_start", F.lit("1970-01-04").cast("date")) / 7).alias("x"), F.col("initial_cnt").alias("y")
+    )
+    return ols_fit(points, "x", "y", ["office_cd"])
+
+
 # ---------------------------------------------------------------- claims and issues
 
 
@@ -249,6 +264,10 @@ def run_claim_week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claim_week_calendar(read_table(spark, tables_dir, "claim_records"))
 
 
+def run_office_claims_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return office_claims_trend(read_table(spark, tables_dir, "claim_records"))
+
+
 def run_pending_identity_issues_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending_identity_issues_per_claim(read_table(spark, tables_dir, "claims"), read_table(spark, tables_dir, "claim_issues"))
 
