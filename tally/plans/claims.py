@@ -434,3 +434,13 @@ WITH g AS (
 )
 SELECT office_cd, claimant_cnt, verified_cnt, {_pct_sql("claimant_cnt - verified_cnt", "claimant_cnt")} AS unverified_pct FROM g
 """
+
+WEEKLY_CLAIM_COUNTS_SQL = """
+SELECT d - CAST(dayofweek(d) AS INTEGER) AS week_start,
+  CAST(count(*) FILTER (WHERE code = 'INCM') AS BIGINT) AS initial_cnt,
+  CAST(count(*) FILTER (WHERE code = 'ROCM') AS BIGINT) AS reopened_cnt,
+  CAST(count(*) FILTER (WHERE code = 'WCRT') AS BIGINT) AS continued_cnt
+FROM (SELECT DISTINCT record_id, CAST(create_dt AS DATE) AS d, record_sub_type_cd AS code FROM claim_records
+      WHERE record_sub_type_cd IN ('INCM', 'ROCM', 'WCRT') AND create_dt >= TIMESTAMP '2020-03-01 00:00:00')
+GROUP BY 1
+"""

@@ -189,3 +189,31 @@ def run_trend_channel_fallback(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_channel_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_breakouts(trend_channel(_bars(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+PRICE_RANGE_SCAN_SQL = """
+SELECT DISTINCT ticker, day, open, high, low, close, volume FROM price_bars
+WHERE day BETWEEN DATE '2020-03-01' AND DATE '2020-04-13'
+"""
+
+BAR_ORDINALS_SQL = """
+SELECT ticker, day, CAST(row_number() OVER (PARTITION BY ticker ORDER BY day) AS INTEGER) AS x
+FROM (SELECT DISTINCT ticker, day FROM price_bars)
+"""
+
+LATEST_BARS_SQL = """
+SELECT ticker, day, high, low, close FROM (SELECT DISTINCT ticker, day, high, low, close FROM price_bars)
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY day DESC) <= 5
+"""
+
+BARS_ABOVE_HIGH_TREND_SQL = """
+WITH o AS (SELECT ticker, day, high, row_number() OVER (PARTITION BY ticker ORDER BY day) AS x
+           FROM (SELECT DISTINCT ticker, day, high FROM price_bars)),
+p AS (SELECT ticker, day, CAST(x AS HUGEINT) AS x, high, CAST(high * 100 AS HUGEINT) AS y FROM o WHERE high IS NOT NULL),
+s AS (SELECT *, CAST(count(*) OVER w AS HUGEINT) AS n, sum(x) OVER w AS sx, sum(x * x) OVER w AS sxx,
+             sum(y) OVER w AS sy, sum(x * y) OVER w AS sxy FROM p WINDOW w AS (PARTITION BY ticker))
+SELECT ticker, day, CAST(x AS INTEGER) AS x, high FROM s
+WHERE (n * y - sy) * (n * sxx - sx * sx) - (n * sxy - sx * sy) * (n * x - sx) > 0
+"""

@@ -142,3 +142,17 @@ SELECT s.product_id, CAST(count(*) AS BIGINT) AS sale_cnt, CAST(sum(s.num_pieces
 FROM (SELECT DISTINCT order_id, product_id, num_pieces_sold FROM product_sales) s JOIN products p ON p.product_id = s.product_id
 GROUP BY s.product_id
 """
+
+SALTED_PRODUCT_DIMENSION_SQL = f"""
+WITH hot AS (SELECT product_id FROM ({HOT_PRODUCTS_SQL}))
+SELECT product_id, CAST(salt AS INTEGER) AS salt, price
+FROM (SELECT p.product_id, p.price, unnest(range(101)) AS salt FROM products p JOIN hot h ON h.product_id = p.product_id)
+UNION ALL
+SELECT product_id, 0, price FROM products WHERE product_id NOT IN (SELECT product_id FROM hot)
+"""
+
+STREAM_PRODUCT_PIECE_COUNTS_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS sale_cnt, CAST(sum(num_pieces_sold) AS BIGINT) AS pieces
+FROM (SELECT DISTINCT order_id, product_id, num_pieces_sold FROM product_sales WHERE product_id IS NOT NULL)
+GROUP BY product_id
+"""
