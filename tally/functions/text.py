@@ -84,3 +84,16 @@ def prefix_before(c: Column | str, delim: str = ":") -> Column:
 def parse_grouped_int(c: Column | str, kind: str = "bigint") -> Column:
     """Integer written with thousands separators and padding; NULL when it is not an integer."""
     return F.regexp_replace(_col(c), r"[,\s]", "").try_cast(kind)
+
+
+# Date texts the reports accept as cutoffs: day, English month name, year, optional hour.
+REPORT_DATE_PATTERNS = ("d MMM yyyy HH", "d MMM yyyy", "d-MMM-yyyy HH", "d-MMM-yyyy", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
+
+
+def parse_report_date(c: Column | str) -> Column:
+    """Parse ``14 Mar 2020``, ``14-MAR-2020 21`` or ISO text into a zone-less timestamp; NULL when nothing matches.
+
+    Month names are matched in any case (``MAR``, ``mar``, ``Mar``).
+    """
+    text = F.initcap(F.lower(F.trim(_col(c))))
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)).cast("timestamp_ntz") for p in REPORT_DATE_PATTERNS])
