@@ -50,12 +50,18 @@ def salted_sales(sales: DataFrame, hot: list[str], factor: int = DEFAULT_FACTOR)
 
 
 def salted_sales_join(sales: DataFrame, products: DataFrame, top: int = DEFAULT_TOP, factor: int = DEFAULT_FACTOR, hot: list[str] | None = None) -> DataFrame:
-    """Sales joined to their product on the salted key: the rows of a plain inner join on ``product_id``."""
+    """Sales joined to their product on the salted key: the rows of a plain inner join on ``product_id``.
+
+    Copies of a sale have the same product and, since the salt hashes the
+    order id, the same salt, so they meet in the same join partition; copies
+    are removed after the join without another shuffle.
+    """
     if hot is None:
         hot = hot_product_ids(sales, top)
-    s = salted_sales(sales, hot, factor)
+    s = salt_fact(sales.select("order_id", "product_id", "num_pieces_sold"), "product_id", hot, ["order_id"], factor)
     p = salted_product_dimension(products, hot, factor)
-    return s.join(p, ["product_id", "salt"]).select("order_id", "product_id", "num_pieces_sold", "price")
+    joined = s.join(p, ["product_id", "salt"]).select("order_id", "product_id", "salt", "num_pieces_sold", "price")
+    return joined.distinct().select("order_id", "product_id", "num_pieces_sold", "price")
 
 
 def skewed_avg_revenue(sales: DataFrame, products: DataFrame, top: int = DEFAULT_TOP, factor: int = DEFAULT_FACTOR) -> DataFrame:
