@@ -41,8 +41,9 @@ COUNT_COLUMNS = list(CLAIM_TYPE_COLUMNS.values())
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A state table read with its declared schema (no footer inference as files accumulate); empty before the first write."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception:
         return spark.createDataFrame([], schema)
 
@@ -103,7 +104,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str, upto: dt.
     updated = delta.join(current, "week_start", "left").select(
         "week_start", *[(F.coalesce(F.col(n), F.lit(0)) + F.col(f"d_{n}")).cast("bigint").alias(n) for n in COUNT_COLUMNS]
     )
-    updated.select("*", *tag).write.mode("append").parquet(f"{state_dir}/counts")
+    # One row per touched week: a single file keeps the state folder small.
+    updated.select("*", *tag).coalesce(1).write.mode("append").parquet(f"{state_dir}/counts")
 
     counts = _latest(_visible(spark, state_dir, "counts", COUNTS_SCHEMA, mine), "week_start", COUNT_COLUMNS + ["version"])
     report = pct_change(with_week_columns(counts), PCT_COLUMNS, "week_start")
@@ -111,9 +113,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str, upto: dt.
     w = Window.orderBy("week_start")
     touched = F.col("version") == version
     affected = report.withColumn("_prev_touched", F.lag(touched).over(w)).where(touched | F.coalesce("_prev_touched", F.lit(False)))
-    affected.select(*REPORT_COLUMNS, *tag).write.mode("append").parquet(f"{state_dir}/report")
+    affected.select(*REPORT_COLUMNS, *tag).coalesce(1).write.mode("append").parquet(f"{state_dir}/report")
 
-    spark.createDataFrame([(version, attempt, upto)], "version int, attempt string, last_loaded_at timestamp_ntz").write.mode(
+    spark.createDataFrame([(version, attempt, upto)], "version int, attempt string, last_loaded_at timestamp_ntz").coalesce(1).write.mode(
         "append"
     ).parquet(f"{state_dir}/commits")
     return version
