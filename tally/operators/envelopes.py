@@ -55,7 +55,7 @@ def _one_round(df: DataFrame, by: list[str], side: str, x: str) -> DataFrame:
 
 
 def envelope_search(
-    points: DataFrame, by: list[str], side: str = "side", x: str = "x", y: str = "y", rounds_per_job: int = 6
+    points: DataFrame, by: list[str], side: str = "side", x: str = "x", y: str = "y", rounds_per_job: int = 10
 ) -> DataFrame:
     """Run the envelope search on ``points`` grouped by ``by`` (which must include ``side``).
 
