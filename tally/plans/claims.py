@@ -58,6 +58,7 @@ def weekly_claim_counts(records: DataFrame, since: str | None = WEEKLY_SINCE, by
 
 
 def with_week_columns(df: DataFrame) -> DataFrame:
+    """Add the week number and label of each row's ``week_start``."""
     return df.withColumn("week_no", week_number("week_start")).withColumn("week_label", week_label("week_start"))
 
 
@@ -239,6 +240,7 @@ def verification_share_by_office(claimants: DataFrame, claims: DataFrame, since:
 
 
 def run_distinct_claim_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``distinct_claim_records`` over the raw tables in ``tables_dir``."""
     return distinct_claim_records(read_table(spark, tables_dir, "claim_records"))
 
 
@@ -249,30 +251,37 @@ def run_weekly_claims_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_weekly_claims_report_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``weekly_claims_report_by_office`` over the raw tables in ``tables_dir``."""
     return weekly_claims_report_by_office(read_table(spark, tables_dir, "claim_records"))
 
 
 def run_weekly_claim_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``weekly_claim_type_pivot`` over the raw tables in ``tables_dir``."""
     return weekly_claim_type_pivot(read_table(spark, tables_dir, "claim_records"))
 
 
 def run_daily_record_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``daily_record_type_counts`` over the raw tables in ``tables_dir``."""
     return daily_record_type_counts(read_table(spark, tables_dir, "claim_records"))
 
 
 def run_claim_week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``claim_week_calendar`` over the raw tables in ``tables_dir``."""
     return claim_week_calendar(read_table(spark, tables_dir, "claim_records"))
 
 
 def run_office_claims_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``office_claims_trend`` over the raw tables in ``tables_dir``."""
     return office_claims_trend(read_table(spark, tables_dir, "claim_records"))
 
 
 def run_pending_identity_issues_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``pending_identity_issues_per_claim`` over the raw tables in ``tables_dir``."""
     return pending_identity_issues_per_claim(read_table(spark, tables_dir, "claims"), read_table(spark, tables_dir, "claim_issues"))
 
 
 def run_active_extended_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``active_extended_claims`` over the raw tables in ``tables_dir``."""
     return active_extended_claims(read_table(spark, tables_dir, "claims"), read_table(spark, tables_dir, "determinations"))
 
 
@@ -291,10 +300,12 @@ def run_daily_verification_report(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_daily_verification_report_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``daily_verification_report`` over the raw tables in ``tables_dir``."""
     return daily_verification_report(*_verification_inputs(spark, tables_dir), grain="entity")
 
 
 def run_verification_share_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``verification_share_by_office`` over the raw tables in ``tables_dir``."""
     return verification_share_by_office(read_table(spark, tables_dir, "claimants"), read_table(spark, tables_dir, "claims"))
 
 

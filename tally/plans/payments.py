@@ -180,18 +180,22 @@ def run_supplement_payment_report(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_approx_weekly_claimants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``approx_weekly_claimants`` over the raw tables in ``tables_dir``."""
     return approx_weekly_claimants(read_table(spark, tables_dir, "benefit_payments"))
 
 
 def run_weekly_payment_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``weekly_payment_change`` over the raw tables in ``tables_dir``."""
     return weekly_payment_change(read_table(spark, tables_dir, "benefit_payments"))
 
 
 def run_payments_by_program_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``payments_by_program_week`` over the raw tables in ``tables_dir``."""
     return payments_by_program_week(read_table(spark, tables_dir, "benefit_payments"))
 
 
 def run_external_week_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``external_week_matches`` over the raw tables in ``tables_dir``."""
     return external_week_matches(read_table(spark, tables_dir, "benefit_payments"))
 
 
@@ -210,6 +214,7 @@ def run_program_overlap_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_program_overlap_report_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``program_overlap_report`` over the raw tables in ``tables_dir``."""
     return program_overlap_report(*_overlap_inputs(spark, tables_dir), grain="entity")
 
 

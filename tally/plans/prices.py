@@ -87,6 +87,7 @@ def envelopes(bars: DataFrame) -> DataFrame:
 
 
 def upper_envelope(bars: DataFrame, search: DataFrame | None = None) -> DataFrame:
+    """Bars left by the upper envelope search, with the rounds it took (``search`` reuses a finished search)."""
     s = envelopes(bars) if search is None else search
     return s.where((F.col("side") == "upper") & F.col("in_final")).select(
         "ticker", "day", "x", F.col("y").alias("high"), F.col("rounds").cast("int").alias("rounds")
@@ -94,6 +95,7 @@ def upper_envelope(bars: DataFrame, search: DataFrame | None = None) -> DataFram
 
 
 def lower_envelope(bars: DataFrame, search: DataFrame | None = None) -> DataFrame:
+    """Bars left by the lower envelope search, with the rounds it took (``search`` reuses a finished search)."""
     s = envelopes(bars) if search is None else search
     return s.where((F.col("side") == "lower") & F.col("in_final")).select(
         "ticker", "day", "x", F.col("y").alias("low"), F.col("rounds").cast("int").alias("rounds")
@@ -148,46 +150,57 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_price_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``price_range_scan`` over the raw tables in ``tables_dir``."""
     return price_range_scan(_bars(spark, tables_dir))
 
 
 def run_bar_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``bar_ordinals`` over the raw tables in ``tables_dir``."""
     return bar_ordinals(_bars(spark, tables_dir))
 
 
 def run_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``latest_bars`` over the raw tables in ``tables_dir``."""
     return latest_bars(_bars(spark, tables_dir))
 
 
 def run_close_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``close_trend_fit`` over the raw tables in ``tables_dir``."""
     return close_trend_fit(_bars(spark, tables_dir))
 
 
 def run_close_trend_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``close_trend_line`` over the raw tables in ``tables_dir``."""
     return close_trend_line(_bars(spark, tables_dir))
 
 
 def run_bars_above_high_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``bars_above_high_trend`` over the raw tables in ``tables_dir``."""
     return bars_above_high_trend(_bars(spark, tables_dir))
 
 
 def run_upper_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``upper_envelope`` over the raw tables in ``tables_dir``."""
     return upper_envelope(_bars(spark, tables_dir))
 
 
 def run_lower_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``lower_envelope`` over the raw tables in ``tables_dir``."""
     return lower_envelope(_bars(spark, tables_dir))
 
 
 def run_trend_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``trend_channel`` over the raw tables in ``tables_dir``."""
     return trend_channel(_bars(spark, tables_dir))
 
 
 def run_trend_channel_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``trend_channel`` over the raw tables in ``tables_dir``."""
     return trend_channel(_bars(spark, tables_dir), on_degenerate="previous")
 
 
 def run_channel_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``channel_breakouts`` over the raw tables in ``tables_dir``."""
     return channel_breakouts(trend_channel(_bars(spark, tables_dir)))
 
 

@@ -34,6 +34,7 @@ def hot_products(sales: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:
 
 
 def hot_product_ids(sales: DataFrame, top: int = DEFAULT_TOP) -> list[str]:
+    """The hot product ids, brought to the driver (at most ``top``)."""
     return collect_hot_set(hot_products(sales, top), "product_id", top)
 
 
@@ -94,32 +95,39 @@ def approx_hot_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def run_hot_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``hot_products`` over the raw tables in ``tables_dir``."""
     return hot_products(read_table(spark, tables_dir, "product_sales"))
 
 
 def run_salted_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``salted_product_dimension`` over the raw tables in ``tables_dir``."""
     hot = hot_product_ids(read_table(spark, tables_dir, "product_sales"))
     return salted_product_dimension(read_table(spark, tables_dir, "products"), hot)
 
 
 def run_salted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``salted_sales`` over the raw tables in ``tables_dir``."""
     sales = read_table(spark, tables_dir, "product_sales")
     return salted_sales(sales, hot_product_ids(sales))
 
 
 def run_salted_sales_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``salted_sales_join`` over the raw tables in ``tables_dir``."""
     return salted_sales_join(read_table(spark, tables_dir, "product_sales"), read_table(spark, tables_dir, "products"))
 
 
 def run_skewed_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``skewed_avg_revenue`` over the raw tables in ``tables_dir``."""
     return skewed_avg_revenue(read_table(spark, tables_dir, "product_sales"), read_table(spark, tables_dir, "products"))
 
 
 def run_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``product_revenue`` over the raw tables in ``tables_dir``."""
     return product_revenue(read_table(spark, tables_dir, "product_sales"), read_table(spark, tables_dir, "products"))
 
 
 def run_approx_hot_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``approx_hot_products`` over the raw tables in ``tables_dir``."""
     return approx_hot_products(read_table(spark, tables_dir, "product_sales"))
 
 

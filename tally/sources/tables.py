@@ -91,6 +91,7 @@ KEY_COLUMNS: dict[str, list[str]] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one raw table's Parquet data under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

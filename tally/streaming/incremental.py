@@ -49,6 +49,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def committed(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The commit log: one row per merged batch."""
     return _read(spark, f"{state_dir}/commits", "version int, attempt string, last_loaded_at timestamp_ntz")
 
 
