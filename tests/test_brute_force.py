@@ -158,3 +158,16 @@ def test_claims_stats_outbox(spark, sf001):
     body = by[("claim_stats", 1)].split("\n")
     assert all(line.startswith("|") and line.endswith("|") for line in body[2:])
     assert all(line.count("\t|") == 6 for line in body[2:])
+
+
+def test_written_reports_come_back_in_report_order(spark, sf001):
+    from tally.plans import claims, payments, shops
+
+    weeks = [r["week_start"] for r in claims.run_weekly_claims_report(spark, sf001).collect()]
+    assert weeks == sorted(weeks, reverse=True)
+    days = [r["day"] for r in claims.run_daily_verification_report(spark, sf001).collect()]
+    assert days == sorted(days, reverse=True)
+    paid = [r["rqst_wk_dt"] for r in payments.run_supplement_payment_report(spark, sf001).collect()]
+    assert paid == sorted(paid, reverse=True)
+    means = [r["avg_labor_cost"] for r in shops.run_labor_cost_summary(spark, sf001).collect()]
+    assert means == sorted(means, reverse=True)
