@@ -51,3 +51,56 @@ def test_ordinals_share_one_shuffle(spark, sf001):
 
     plan = _plan(prices.bar_ordinals(read_table(spark, sf001, "price_bars")))
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+class _conf:
+    """Temporarily change session settings inside a test."""
+
+    def __init__(self, spark, **settings):
+        self.spark, self.settings, self.saved = spark, settings, {}
+
+    def __enter__(self):
+        for k, v in self.settings.items():
+            key = k.replace("__", ".")
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, v)
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+
+
+def test_salted_join_shuffles_sales_once(spark, sf001):
+    from tally.sources.tables import read_table
+
+    with _conf(spark, spark__sql__autoBroadcastJoinThreshold="-1", spark__sql__adaptive__enabled="false"):
+        df = sales.salted_sales_join(read_table(spark, sf001, "product_sales"), read_table(spark, sf001, "products"))
+        plan = _plan(df)
+    assert "SortMergeJoin [product_id" in plan and "salt" in plan.split("SortMergeJoin", 1)[1].split("\n", 1)[0]
+    assert plan.count("Exchange hashpartitioning") == 2  # one per join side, none for copy removal
+
+
+def test_results_do_not_depend_on_partitioning_or_time_zone(spark, odd_dir):
+    from tally.sources.tables import read_table
+
+    def snapshot():
+        recs = read_table(spark, odd_dir, "claim_records")
+        pays = read_table(spark, odd_dir, "benefit_payments")
+        return (
+            sorted(claims.weekly_claims_report(recs).collect()),
+            sorted(payments.supplement_payment_report(pays).collect()),
+            sorted(prices.close_trend_fit(read_table(spark, odd_dir, "price_bars")).select("ticker", "n", "slope").collect()),
+        )
+
+    base = snapshot()
+    with _conf(spark, spark__sql__shuffle__partitions="3", spark__sql__session__timeZone="America/New_York"):
+        other = snapshot()
+    with _conf(spark, spark__sql__shuffle__partitions="17", spark__sql__session__timeZone="Asia/Kolkata"):
+        third = snapshot()
+    assert base[:2] == other[:2] == third[:2]
+    for a, b in zip(base[2], other[2]):
+        assert a["ticker"] == b["ticker"] and a["n"] == b["n"]
+        assert (a["slope"] is None and b["slope"] is None) or abs(a["slope"] - b["slope"]) <= 1e-9 * max(1.0, abs(a["slope"]))
