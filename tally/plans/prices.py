@@ -135,11 +135,20 @@ def trend_channel(bars: DataFrame, on_degenerate: str = "null", search: DataFram
 
 
 def channel_breakouts(channel: DataFrame) -> DataFrame:
-    """Bars whose close is above the uptrend ('above') or below the downtrend ('below'); a bar can give both."""
+    """Bars whose close is above the uptrend ('above') or below the downtrend ('below'); a bar can give both.
+
+    Both sides come from one pass over the channel rows.
+    """
     c = F.col("close").cast("double")
-    above = channel.where(c > F.col("uptrend")).select("ticker", "day", F.lit("above").alias("side"), "close", F.col("uptrend").alias("bound"))
-    below = channel.where(c < F.col("downtrend")).select("ticker", "day", F.lit("below").alias("side"), "close", F.col("downtrend").alias("bound"))
-    return above.unionByName(below)
+    sides = F.array(
+        F.struct(F.lit("above").alias("side"), (c > F.col("uptrend")).alias("out"), F.col("uptrend").alias("bound")),
+        F.struct(F.lit("below").alias("side"), (c < F.col("downtrend")).alias("out"), F.col("downtrend").alias("bound")),
+    )
+    return (
+        channel.select("ticker", "day", "close", F.inline(sides))
+        .where(F.col("out"))
+        .select("ticker", "day", "side", "close", "bound")
+    )
 
 
 # ---------------------------------------------------------------- jobs
