@@ -114,3 +114,18 @@ def distinct_by_key(df: DataFrame, name: str) -> DataFrame:
     if missing:
         raise ValueError(f"copy removal needs the key columns {missing}")
     return df.distinct()
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register each raw table as a temporary view of its own name (declared schema); returns the names."""
+    registered = []
+    for name in names or list(SCHEMAS):
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+
+
+def run_sql(spark: SparkSession, tables_dir: str, sql: str) -> DataFrame:
+    """Run Spark SQL over the raw tables registered as views; Catalyst plans it like any DataFrame query."""
+    register_tables(spark, tables_dir)
+    return spark.sql(sql)

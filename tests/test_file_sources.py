@@ -41,3 +41,13 @@ def test_csv_scan_in_file_order(spark):
     df = with_arrival_order(scan_csv(spark, folder, "WEEK string, INITIAL string"))
     ordered = [r["WEEK"] for r in df.orderBy("arrival").collect()]
     assert ordered == [f"{w}: {{x}}" for w in range(52, 0, -1)]
+
+
+def test_sql_over_registered_tables(spark, sf001):
+    from tally.plans.shops import shop_group_counts
+    from tally.sources.tables import run_sql
+
+    got = run_sql(spark, sf001, "SELECT brand_name, netwrk_name, count(*) AS shop_cnt FROM shops GROUP BY ALL")
+    want = shop_group_counts(read_table(spark, sf001, "shops"))
+    key = lambda r: (r[0], str(r[1]))
+    assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
