@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.metrics import conditional_count, pct_change
+from tally.operators.skew import join_dimension
 from tally.plans.claims import EXTENDED_PROGRAM, active_determination_keys
 from tally.sources.sinks import write_report
 from tally.sources.tables import distinct_by_key, read_table
@@ -107,16 +108,19 @@ def external_week_counts(payments: DataFrame) -> DataFrame:
 
 
 def external_week_matches(payments: DataFrame, offset_days: int = EXTERNAL_WEEK_OFFSET_DAYS) -> DataFrame:
-    """For each state payment, the external weeks of its claimant dated ``offset_days`` after its request week."""
+    """For each state payment, the external weeks of its claimant dated ``offset_days`` after its request week.
+
+    External weeks are counted per (claimant, date) first; payments meet those
+    counts through a size-checked broadcast, or a salted join when the counts
+    are large, so one claimant-week holding many payments stays spread.
+    """
     ext = external_week_counts(payments).withColumnRenamed("rqst_wk_dt", "ext_wk_dt")
-    pays = state_payments(payments, cols=("payment_id", "claimant_id", "rqst_wk_dt"))
-    joined = pays.join(
-        ext,
-        (pays.claimant_id == ext.claimant_id) & (F.date_add(pays.rqst_wk_dt, offset_days) == ext.ext_wk_dt),
-        "left",
+    pays = state_payments(payments, cols=("payment_id", "claimant_id", "rqst_wk_dt")).withColumn(
+        "ext_wk_dt", F.date_add("rqst_wk_dt", offset_days)
     )
+    joined = join_dimension(pays, ext, ["claimant_id", "ext_wk_dt"], ["payment_id"], how="left")
     return joined.select(
-        pays.payment_id, pays.claimant_id, pays.rqst_wk_dt, F.coalesce(ext.ext_cnt, F.lit(0)).cast("bigint").alias("ext_match_cnt")
+        "payment_id", "claimant_id", "rqst_wk_dt", F.coalesce("ext_cnt", F.lit(0)).cast("bigint").alias("ext_match_cnt")
     )
 
 

@@ -91,3 +91,24 @@ def test_join_dimension_both_ways(spark, sf001, limit):
     want = labor.select("labor_id", "dwh_shop_id").join(dim, "dwh_shop_id", "left")
     key = lambda r: (r["labor_id"], str(r["brand_name"]))
     assert sorted(got.select("labor_id", "brand_name").collect(), key=key) == sorted(want.select("labor_id", "brand_name").collect(), key=key)
+
+
+@pytest.mark.parametrize("limit", [10**6, 0])
+def test_external_week_matches_both_join_ways(spark, odd_dir, limit, monkeypatch):
+    from tally.operators import skew
+    from tally.plans import payments
+
+    original = skew.join_dimension
+
+    def forced(*args, **kwargs):
+        kwargs["max_broadcast_rows"] = limit
+        kwargs.setdefault("top", 5)
+        kwargs.setdefault("factor", 7)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(payments, "join_dimension", forced)
+    got = payments.external_week_matches(read_table(spark, odd_dir, "benefit_payments"))
+    import duckdb
+
+    want = duckdb.sql(payments.EXTERNAL_WEEK_MATCHES_SQL.replace("benefit_payments", f"read_parquet('{odd_dir}/benefit_payments.parquet')")).fetchall()
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
