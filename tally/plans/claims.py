@@ -48,11 +48,28 @@ def kept_claim_records(records: DataFrame, since: str | None, extra: tuple[str,
     return distinct_by_key(kept, "claim_records")
 
 
+def _distinct_weekly_records(records: DataFrame, since: str | None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Kept records reduced to (record_id, week_start, code, extra) before copy removal.
+
+    Copies are whole-row identical, so any value derived from a row is too;
+    shuffling the derived week (a date) instead of the creation timestamp
+    moves fewer bytes through the copy-removal shuffle.
+    """
+    cond = F.col("record_sub_type_cd").isin(*CLAIM_TYPE_COLUMNS)
+    if since is not None:
+        cond = cond & (F.col("create_dt") >= since_ts(since))
+    return (
+        records.where(cond)
+        .select("record_id", week_start("create_dt").alias("week_start"), "record_sub_type_cd", *extra)
+        .distinct()
+    )
+
+
 def weekly_claim_counts(records: DataFrame, since: str | None = WEEKLY_SINCE, by: tuple[str, ...] = ()) -> DataFrame:
     """Records of each counted code per Sunday week (and per ``by`` columns)."""
-    kept = kept_claim_records(records, since, extra=by)
+    kept = _distinct_weekly_records(records, since, extra=by)
     code = F.col("record_sub_type_cd")
-    return kept.groupBy(*by, week_start("create_dt").alias("week_start")).agg(
+    return kept.groupBy(*by, "week_start").agg(
         *[conditional_count(code == c).alias(name) for c, name in CLAIM_TYPE_COLUMNS.items()]
     )
 
@@ -88,9 +105,9 @@ def weekly_claims_report_by_office(records: DataFrame, since: str = WEEKLY_SINCE
 
 def weekly_claim_type_pivot(records: DataFrame) -> DataFrame:
     """Record counts by Sunday week with the three claim types as columns; NULL where a week has none."""
-    kept = kept_claim_records(records, None)
+    kept = _distinct_weekly_records(records, None)
     pivoted = (
-        kept.groupBy(week_start("create_dt").alias("week_start"))
+        kept.groupBy("week_start")
         .pivot("record_sub_type_cd", list(CLAIM_TYPE_COLUMNS))
         .agg(F.count(F.lit(1)))
     )
@@ -99,8 +116,8 @@ def weekly_claim_type_pivot(records: DataFrame) -> DataFrame:
 
 def daily_record_type_counts(records: DataFrame) -> DataFrame:
     """Distinct records per calendar day and sub-type code as stored (NULL is its own code)."""
-    distinct = distinct_by_key(records.select("record_id", "create_dt", "record_sub_type_cd"), "claim_records")
-    return distinct.groupBy(F.to_date("create_dt").alias("day"), "record_sub_type_cd").agg(
+    distinct = distinct_by_key(records.select("record_id", F.to_date("create_dt").alias("day"), "record_sub_type_cd"), "claim_records")
+    return distinct.groupBy("day", "record_sub_type_cd").agg(
         F.count(F.lit(1)).alias("record_cnt")
     )
 
