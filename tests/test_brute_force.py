@@ -171,3 +171,17 @@ def test_written_reports_come_back_in_report_order(spark, sf001):
     assert paid == sorted(paid, reverse=True)
     means = [r["avg_labor_cost"] for r in shops.run_labor_cost_summary(spark, sf001).collect()]
     assert means == sorted(means, reverse=True)
+
+
+def test_claims_stats_outbox_pages(spark, sf001):
+    whole = {(r["report"], r["seq"]): json.loads(r["payload"])["text"] for r in printed.run_claims_stats_outbox(spark, sf001).collect()}
+    paged = printed.run_claims_stats_outbox(spark, sf001, page_size=10).collect()
+    by_report = defaultdict(list)
+    for r in paged:
+        by_report[r["report"]].append((r["seq"], json.loads(r["payload"])["text"]))
+    for report, msgs in by_report.items():
+        msgs.sort()
+        assert msgs[0] == (0, whole[(report, 0)])
+        table_lines = [line for _, body in msgs[1:] for line in body.split("\n")[2:]]
+        assert table_lines and table_lines == whole[(report, 1)].split("\n")[2:]
+        assert all(len(body.split("\n")) <= 12 for _, body in msgs[1:])
