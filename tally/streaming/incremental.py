@@ -81,9 +81,15 @@ def _latest(df: DataFrame, key: str, values: list[str]) -> DataFrame:
     return latest.select(key, *[F.col("v")[c].alias(c) for c in values])
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, state_dir: str, upto: dt.datetime, since: str = WEEKLY_SINCE) -> int:
-    """Merge one batch of records into the report state; returns the committed version."""
-    version = last_commit(spark, state_dir)[0] + 1
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, state_dir: str, upto: dt.datetime, since: str = WEEKLY_SINCE, after_version: int | None = None
+) -> int:
+    """Merge one batch of records into the report state; returns the committed version.
+
+    ``after_version`` is the last committed version when the caller knows it
+    (saves reading the commit log again).
+    """
+    version = (last_commit(spark, state_dir)[0] if after_version is None else after_version) + 1
     attempt = uuid.uuid4().hex
     tag = [F.lit(version).alias("version"), F.lit(attempt).alias("attempt")]
     mine = [(version, attempt)]
@@ -150,7 +156,7 @@ def merge_new_records(
 
     ``max_batches`` stops early (the next call resumes where this one stopped).
     """
-    _, after = last_commit(spark, state_dir)
+    version, after = last_commit(spark, state_dir)
     done = 0
     for upto in batch_bounds(records, after, batch_days):
         if max_batches is not None and done >= max_batches:
@@ -159,7 +165,7 @@ def merge_new_records(
         cond = F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz")
         if lo is not None:
             cond = cond & (F.col("loaded_at") > F.lit(lo).cast("timestamp_ntz"))
-        merge_batch(spark, records.where(cond), state_dir, upto)
+        version = merge_batch(spark, records.where(cond), state_dir, upto, after_version=version)
         after = upto
         done += 1
     return done
