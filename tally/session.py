@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_KEY = "tally.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tally") -> SparkSession:
-    """A session tuned for batch reporting: adaptive execution, skew-join splitting, UTC, no web UI."""
-    return (
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tally", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A session tuned for batch reporting: adaptive execution, skew-join splitting, UTC, no web UI.
+
+    ``conf`` adds or overrides settings (see the README's tuning notes for large inputs).
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -26,8 +31,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def _is_local(spark: SparkSession) -> bool:
