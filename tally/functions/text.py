@@ -1,6 +1,6 @@
 """Number, date and text formats of the printed reports.
 
-The printed reports follow the source database's masks: counts as ``999,999``
+The printed reports follow the claims database's number masks: counts as ``999,999``
 right-aligned in 8 characters, money as ``$999,999,999.00`` right-aligned in 16,
 percentages as plain number text with ``%``, and dates as ``DD-MON-YY``.
 Values that do not fit a mask print as a row of ``#``.  Reports keep typed

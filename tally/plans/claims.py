@@ -2,7 +2,7 @@
 
 One-to-many joins (claimant to claims to issues) are never expanded row by
 row.  Issues are first counted per claim, claims per claimant, and the joined
-row counts of the source reports are rebuilt from those counts.  Every join is
+row counts the reports are defined by are rebuilt from those counts.  Every join is
 then one-to-one on a unique key, so a claim that carries most of the issues
 cannot overload a single task.
 """
@@ -205,7 +205,7 @@ def daily_verification_report(
     """New claimants per creation day since ``since``, split by identity verification, with pending identity issues.
 
     ``grain="joined"`` counts rows of claimant x claim x pending issue, as the
-    source report does (a claimant counts once per claim and again per extra
+    report is defined (a claimant counts once per claim and again per extra
     issue; claimants without a claim drop out).  ``grain="entity"`` counts each
     claimant once.  A NULL or any other flag than ``Y`` counts as unverified.
     """

@@ -143,7 +143,7 @@ def program_overlap_report(
     their total amount, and how many also had an external-programme week ``offset_days`` later.
 
     ``grain="joined"`` sums a payment once per qualifying claim of its claimant
-    and once per matching external row, as the source report's joins do.
+    and once per matching external row, as the report is defined.
     ``grain="entity"`` sums each payment once.  Weeks whose total is not above
     zero are dropped.
     """
