@@ -104,3 +104,18 @@ def test_results_do_not_depend_on_partitioning_or_time_zone(spark, odd_dir):
     for a, b in zip(base[2], other[2]):
         assert a["ticker"] == b["ticker"] and a["n"] == b["n"]
         assert (a["slope"] is None and b["slope"] is None) or abs(a["slope"] - b["slope"]) <= 1e-9 * max(1.0, abs(a["slope"]))
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda s, d: claims.run_weekly_claims_report_by_office(s, d),
+        lambda s, d: claims.run_daily_record_type_counts(s, d),
+        lambda s, d: payments.run_payments_by_program_week(s, d),
+        lambda s, d: sales.run_salted_sales_join(s, d),
+        lambda s, d: sales.run_hot_products(s, d),
+    ],
+)
+def test_aggregates_stay_hash_based(spark, sf001, build):
+    plan = _plan(build(spark, sf001))
+    assert "SortAggregate" not in plan
