@@ -184,10 +184,10 @@ def test_labor_cost_summary_fixture(spark):
 
 
 def test_claims_markdown_marks_first_week_with_bare_arrows(spark):
-    from tally.plans.printed import CLAIMS_ALIGN, CLAIMS_HEADER, CLAIMS_TITLE, claims_with_arrows, report_markdown
+    from tally.plans.printed import CLAIMS_ALIGN, CLAIMS_HEADER, CLAIMS_TITLE, report_markdown
 
     report = weekly_claims_report(_records(spark))
-    msg = report_markdown(claims_with_arrows(weekly_claims_report_text(report), report), CLAIMS_TITLE, CLAIMS_HEADER, CLAIMS_ALIGN).first()
+    msg = report_markdown(weekly_claims_report_text(report, arrows=True), CLAIMS_TITLE, CLAIMS_HEADER, CLAIMS_ALIGN).first()
     lines = msg["body"].split("\n")
     assert lines[0] == CLAIMS_HEADER and lines[1] == CLAIMS_ALIGN.lstrip("\n")
     assert lines[2] == "|13: {03/22 - 03/28}\t|       1\t|-66.67%↓\t|       0\t|-100%↓\t|       2\t|0%↑|"
