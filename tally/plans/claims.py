@@ -317,7 +317,7 @@ def run_daily_verification_report(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_daily_verification_report_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``daily_verification_report`` over the raw tables in ``tables_dir``."""
+    """The daily verification report counting each claimant once."""
     return daily_verification_report(*_verification_inputs(spark, tables_dir), grain="entity")
 
 

@@ -218,7 +218,7 @@ def run_program_overlap_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_program_overlap_report_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``program_overlap_report`` over the raw tables in ``tables_dir``."""
+    """The programme overlap report with each payment counted once."""
     return program_overlap_report(*_overlap_inputs(spark, tables_dir), grain="entity")
 
 

@@ -204,7 +204,7 @@ def run_trend_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_trend_channel_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``trend_channel`` over the raw tables in ``tables_dir``."""
+    """The trend channel, degenerate sides falling back to the last envelope set with two or more bars."""
     return trend_channel(_bars(spark, tables_dir), on_degenerate="previous")
 
 
