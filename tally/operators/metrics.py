@@ -57,10 +57,12 @@ def pct_change(df: DataFrame, cols: dict[str, str], order: str, by: list[str] |
     it only on already-aggregated rows such as one row per week.
     """
     w = Window.orderBy(order) if not by else Window.partitionBy(*by).orderBy(order)
-    out = df
-    for src, dst in cols.items():
-        prev = F.lag(src).over(w)
-        out = out.withColumn(dst, ratio_pct(F.col(src) - prev, prev, scale))
+    prev = {src: f"_prev_{src}" for src in cols}
+    # Each previous value is taken once, then used by the exact ratio.
+    out = df.select("*", *[F.lag(src).over(w).alias(p) for src, p in prev.items()])
+    out = out.select(
+        *df.columns, *[ratio_pct(F.col(src) - F.col(prev[src]), F.col(prev[src]), scale).alias(dst) for src, dst in cols.items()]
+    )
     return out
 
 
