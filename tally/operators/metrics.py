@@ -70,3 +70,23 @@ def conditional_count(cond: Column, weight: Column | None = None) -> Column:
     """Count (or weight) of rows meeting ``cond``; a NULL condition counts as false."""
     w = F.lit(1) if weight is None else weight
     return F.sum(F.when(cond, w).otherwise(F.lit(0))).cast("bigint")
+
+
+def arrival_delay(
+    df: DataFrame, event: str, arrival: str, by: list[Column], late_days: int = 2, accuracy: int = 10000
+) -> DataFrame:
+    """How long rows take to arrive after their event, per group: rows, late rows, mean, p95 and max delay in days.
+
+    Delays are whole days between the event date and the arrival date.  All
+    figures are aggregates that combine map-side (the 95th percentile through
+    ``percentile_approx``), so a group holding most rows never lands whole in
+    one task.  ``late_cnt`` counts rows arriving more than ``late_days`` days after.
+    """
+    delay = F.datediff(F.to_date(arrival), F.to_date(event))
+    return df.withColumn("_delay", delay).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("row_cnt"),
+        conditional_count(F.col("_delay") > late_days).alias("late_cnt"),
+        F.round(F.avg("_delay"), 2).alias("mean_delay_days"),
+        F.percentile_approx("_delay", 0.95, accuracy).alias("p95_delay_days"),
+        F.max("_delay").alias("max_delay_days"),
+    )

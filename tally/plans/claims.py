@@ -292,6 +292,23 @@ def run_office_claims_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return office_claims_trend(read_table(spark, tables_dir, "claim_records"))
 
 
+def record_arrival_delay(records: DataFrame, since: str | None = WEEKLY_SINCE) -> DataFrame:
+    """Per Sunday week of creation: distinct records, how many were loaded more than two days late,
+    and the mean, 95th percentile and maximum load delay in days (the lateness streams must allow for)."""
+    from tally.operators.metrics import arrival_delay
+
+    kept = records.select("record_id", "create_dt", "loaded_at")
+    if since is not None:
+        kept = kept.where(F.col("create_dt") >= since_ts(since))
+    distinct = distinct_by_key(kept, "claim_records")
+    return arrival_delay(distinct, "create_dt", "loaded_at", [week_start("create_dt").alias("week_start")])
+
+
+def run_record_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load delay of claim records per week of creation."""
+    return record_arrival_delay(read_table(spark, tables_dir, "claim_records"))
+
+
 def run_pending_identity_issues_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``pending_identity_issues_per_claim`` over the raw tables in ``tables_dir``."""
     return pending_identity_issues_per_claim(read_table(spark, tables_dir, "claims"), read_table(spark, tables_dir, "claim_issues"))

@@ -193,6 +193,20 @@ def run_weekly_payment_change(spark: SparkSession, tables_dir: str) -> DataFrame
     return weekly_payment_change(read_table(spark, tables_dir, "benefit_payments"))
 
 
+def payment_posting_delay(payments: DataFrame) -> DataFrame:
+    """Per source and request week: distinct payments, how many were posted more than two days after the
+    week's request date, and the mean, 95th percentile and maximum posting delay in days."""
+    from tally.operators.metrics import arrival_delay
+
+    distinct = distinct_by_key(payments.select("payment_id", "source_cd", "rqst_wk_dt", "posted_at"), "benefit_payments")
+    return arrival_delay(distinct, "rqst_wk_dt", "posted_at", [F.col("source_cd"), F.col("rqst_wk_dt")])
+
+
+def run_payment_posting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting delay of payments per source and request week."""
+    return payment_posting_delay(read_table(spark, tables_dir, "benefit_payments"))
+
+
 def run_payments_by_program_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``payments_by_program_week`` over the raw tables in ``tables_dir``."""
     return payments_by_program_week(read_table(spark, tables_dir, "benefit_payments"))
