@@ -6,7 +6,7 @@ input, so every copy of a passage is cut.
 
 How the corpus is spread over the cluster:
 
-* Each window of ``width`` bytes is assigned to its anchor, the 64-byte string
+* Each window of ``width`` bytes is assigned to its anchor, the 48-byte string
   in it with the smallest hash.  Equal windows have equal anchors, so only
   windows of the same anchor can be equal.  Neighbouring windows share an
   anchor; they form a run, and the bytes under a run are its context.
@@ -26,14 +26,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.byte_blocks import RollingHash, flat_bytes, row_blocks
 from tally.llm.suffix_blocks import SuffixBlock
+from tally.session import checkpoint_dir
 
 WIDTH = 200
-GRAM = 64
+GRAM = 48
 BLOCK_TEXT = 1 << 21
 
 _PLACE_BITS = np.uint64(20)
@@ -139,25 +140,33 @@ def _sort_blocks(width: int):
 def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     """Where repeated windows start: ``id``, ``digest``, ``first`` and ``windows`` (so many neighbouring starts).
 
-    ``texts`` has ``id``, ``digest`` (a hash of the text) and ``text`` as bytes.
+    ``texts`` has ``id``, ``digest`` (a short hash, to tell texts apart that share an id) and ``text`` as bytes.
     """
+    checkpoint_dir(texts.sparkSession)
     id_type = texts.schema["id"].dataType.simpleString()
-    runs = texts.where(F.col("id").isNotNull()).mapInArrow(
-        _find_runs(width), f"id {id_type}, digest long, first long, windows long, repeats long, anchor long, context long"
+    runs = texts.mapInArrow(
+        _find_runs(width), f"id {id_type}, digest smallint, first long, windows long, repeats long, anchor long, context long"
     )
-    one = [F.first(c).alias(c) for c in ("id", "digest", "first", "windows")]
+    # Most anchors stand in one place only; they are dropped while a run is still a few numbers.
+    shared = runs.groupBy("anchor").agg(
+        F.sum("repeats").alias("places"), (F.min("context") != F.max("context")).alias("mixed")
+    ).where("places > 1")
+    runs = runs.join(shared.select("anchor", "mixed"), "anchor").checkpoint()
+    one = [F.first(c).alias(c) for c in ("id", "digest", "first", "windows", "mixed")]
     contexts = runs.groupBy("anchor", "context").agg(F.sum("repeats").alias("copies"), *one)
     whole = runs.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"]).select(
         "id", "digest", "first", (F.col("windows") * F.col("repeats")).alias("windows")
     )
-    rivals = contexts.withColumn("rivals", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("rivals > 1")
-    placed = rivals.alias("r").join(texts.alias("t"), (F.col("r.id") == F.col("t.id")) & (F.col("r.digest") == F.col("t.digest")))
+    rivals = contexts.where("mixed")
+    # Texts are dealt by id alone, as they are once more when they are cut; so they are shuffled only once.
+    same_text = F.col("r.digest") - F.col("t.digest") == 0
+    placed = rivals.alias("r").join(texts.alias("t"), (F.col("r.id") == F.col("t.id")) & same_text)
     cut = F.expr(f"substring(t.text, cast(r.first + 1 as int), cast(r.windows + {width - 1} as int))")
     blocks = placed.select("r.anchor", "r.id", "r.digest", "r.first", "r.windows", cut.alias("context_bytes"))
     edges = (
         blocks.repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_sort_blocks(width), f"id {id_type}, digest long, first long, windows long")
+        .mapInArrow(_sort_blocks(width), f"id {id_type}, digest smallint, first long, windows long")
     )
     return whole.unionByName(edges)
 
@@ -212,10 +221,12 @@ def cut_repeated_passages(
     Other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
-    ranges = repeated_ranges(texts, width).groupBy("id").agg(F.collect_list(F.struct("digest", "first", "windows")).alias("ranges"))
-    none = F.expr("cast(array() as array<struct<digest:bigint,first:bigint,windows:bigint>>)")
-    marked = texts.join(ranges, "id", "left").withColumn("ranges", F.coalesce("ranges", none))
+    texts = docs.select(F.col(id_col).alias("id"), (F.xxhash64(text) % 32768).cast("smallint").alias("digest"), text.alias("text"))
+    known = texts.where(F.col("id").isNotNull())
+    ranges = repeated_ranges(known, width).groupBy("id").agg(F.collect_list(F.struct("digest", "first", "windows")).alias("ranges"))
+    none = F.expr("cast(array() as array<struct<digest:smallint,first:bigint,windows:bigint>>)")
+    marked = known.join(ranges, "id", "left").unionByName(texts.where(F.col("id").isNull()), allowMissingColumns=True)
+    marked = marked.withColumn("ranges", F.coalesce("ranges", none))
     id_type = texts.schema["id"].dataType.simpleString()
     return marked.mapInArrow(
         _cut(width, whole_characters), f"id {id_type}, kept binary, n_bytes long, n_removed long, n_spans long"
