@@ -48,7 +48,7 @@ def format_money(c: Column | str, pad: bool = True) -> Column:
 
 def plain_number(c: Column | str) -> Column:
     """Decimal as plain text without trailing zeros or a zero before the point: 50, .5, -66.67, 0."""
-    text = _col(c).cast("decimal(38,10)").cast("string")
+    text = _col(c).cast("decimal(38,6)").cast("string")  # with more places a zero can come out as 0E-10
     text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
     text = F.regexp_replace(text, r"\.$", "")
     return F.regexp_replace(text, r"^(-?)0\.", "$1.")

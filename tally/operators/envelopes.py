@@ -78,7 +78,7 @@ def envelope_search(
     while True:
         for _ in range(rounds_per_job):
             state = _one_round(state, by, side, x)
-        state = state.checkpoint()
+        state = state.where(F.col("_alive") | F.col("_prev")).checkpoint()  # dropped points no longer matter
         alive_cnt = F.sum(F.col("_alive").cast("int")).over(w)
         if state.select(alive_cnt.alias("_left")).where(F.col("_left") > 2).isEmpty():
             break

@@ -116,38 +116,3 @@ def heavy_hitters(df: DataFrame, key: str, distinct_on: str, share: float = 0.01
     est = sketches.select(key, F.hll_sketch_estimate("sk").cast("double").alias("est_cnt")).checkpoint()
     total = est.agg(F.sum("est_cnt")).scalar()
     return est.where(F.col("est_cnt") >= F.lit(0.75 * share) * total)
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    keys: str | list[str],
-    salt_source: list[str],
-    how: str = "inner",
-    max_broadcast_rows: int = 2_000_000,
-    top: int = DEFAULT_TOP,
-    factor: int = DEFAULT_FACTOR,
-) -> DataFrame:
-    """Join a fact table to a dimension unique on ``keys``, safe against hot keys.
-
-    The dimension is counted first (one cheap aggregate).  Up to
-    ``max_broadcast_rows`` rows it is broadcast, so the fact side is never
-    shuffled at all.  Beyond that the join is salted: a hash of the key columns
-    ranks the fact's hottest keys, their rows are spread over ``factor`` salts
-    and the matching dimension rows copied per salt; the key columns
-    themselves are still compared, so hash collisions cannot create matches.
-    ``how`` is ``inner`` or ``left`` (fact rows kept).
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if dim.count() <= max_broadcast_rows:
-        return fact.join(F.broadcast(dim), keys, how)
-    if len(keys) == 1:
-        return salted_join(fact, dim, keys[0], salt_source, top=top, factor=factor, how=how)
-    hashed_fact = fact.withColumn("_jk", F.xxhash64(*keys))
-    hashed_dim = dim.withColumn("_jk", F.xxhash64(*keys))
-    hot = collect_hot_set(hot_keys(hashed_fact, "_jk", top), "_jk", top)
-    f = salt_fact(hashed_fact, "_jk", hot, salt_source, factor)
-    d = replicate_hot_keys(hashed_dim, "_jk", hot, factor)
-    return f.join(d, ["_jk", "salt", *keys], how).drop("_jk", "salt")

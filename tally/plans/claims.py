@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.text import parse_report_date
 from tally.functions.weeks import week_label, week_number, week_start
 from tally.operators.metrics import conditional_count, pct_change, ratio_pct
 from tally.sources.sinks import write_report
@@ -27,8 +28,8 @@ EXTENDED_PROGRAM = 3949
 
 
 def since_ts(value: str) -> Column:
-    """A cutoff as a zone-less timestamp literal, comparable with the raw column so it reaches the scan."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A cutoff such as ``2020-03-01`` or ``14-MAR-2020 21`` as a constant that reaches the scan of the raw column."""
+    return parse_report_date(F.lit(value))
 
 
 # ---------------------------------------------------------------- records

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.text import parse_report_date
 from tally.operators.metrics import conditional_count, pct_change
-from tally.operators.skew import join_dimension
 from tally.plans.claims import EXTENDED_PROGRAM, active_determination_keys
 from tally.sources.sinks import write_report
 from tally.sources.tables import distinct_by_key, read_table
@@ -47,7 +47,7 @@ def supplement_payments(payments: DataFrame, since: str = SUPPLEMENT_SINCE, supp
         (F.col("status_cd") == "PROC")
         & (F.col("section30_in") == "N")
         & (F.col("fac_am") == supplement)
-        & (F.col("rqst_wk_dt") >= F.lit(since).cast("date"))
+        & (F.col("rqst_wk_dt") >= parse_report_date(F.lit(since)).cast("date"))
     )
     return state_payments(payments, cond)
 
@@ -73,7 +73,7 @@ def approx_weekly_claimants(payments: DataFrame, since: str = SUPPLEMENT_SINCE,
         & (F.col("status_cd") == "PROC")
         & (F.col("section30_in") == "N")
         & (F.col("fac_am") == supplement)
-        & (F.col("rqst_wk_dt") >= F.lit(since).cast("date"))
+        & (F.col("rqst_wk_dt") >= parse_report_date(F.lit(since)).cast("date"))
     )
     return (
         payments.where(cond)
@@ -110,15 +110,15 @@ def external_week_counts(payments: DataFrame) -> DataFrame:
 def external_week_matches(payments: DataFrame, offset_days: int = EXTERNAL_WEEK_OFFSET_DAYS) -> DataFrame:
     """For each state payment, the external weeks of its claimant dated ``offset_days`` after its request week.
 
-    External weeks are counted per (claimant, date) first; payments meet those
-    counts through a size-checked broadcast, or a salted join when the counts
-    are large, so one claimant-week holding many payments stays spread.
+    External weeks are counted per (claimant, date) first, so each payment meets
+    one row at most.  Spark broadcasts the counts only if they turn out small,
+    and splits the join partition of a claimant-week that holds many payments.
     """
     ext = external_week_counts(payments).withColumnRenamed("rqst_wk_dt", "ext_wk_dt")
     pays = state_payments(payments, cols=("payment_id", "claimant_id", "rqst_wk_dt")).withColumn(
         "ext_wk_dt", F.date_add("rqst_wk_dt", offset_days)
     )
-    joined = join_dimension(pays, ext, ["claimant_id", "ext_wk_dt"], ["payment_id"], how="left")
+    joined = pays.join(ext, ["claimant_id", "ext_wk_dt"], "left")
     return joined.select(
         "payment_id", "claimant_id", "rqst_wk_dt", F.coalesce("ext_cnt", F.lit(0)).cast("bigint").alias("ext_match_cnt")
     )

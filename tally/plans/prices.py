@@ -69,26 +69,24 @@ def bars_above_high_trend(bars: DataFrame) -> DataFrame:
     return pts.withColumn("_side", side).where(F.col("_side") > 0).select("ticker", "day", "x", "high")
 
 
-def _envelope_points(bars: DataFrame) -> DataFrame:
-    """Highs (upper side) and lows (lower side) of every bar, generated from one row so the
+def _envelope_points(bars: DataFrame, sides: tuple[str, ...]) -> DataFrame:
+    """Highs (upper side), lows (lower side) or both of every bar, generated from one row so the
     ticker partitioning of the ordinals carries into the search."""
     ords = bar_ordinals(bars, ("high", "low", "close"))
-    sides = F.array(
-        F.struct(F.lit("upper").alias("side"), F.col("high").alias("y")),
-        F.struct(F.lit("lower").alias("side"), F.col("low").alias("y")),
-    )
-    points = ords.select("ticker", "day", "x", "close", F.inline(sides))
+    column = {"upper": "high", "lower": "low"}
+    values = F.array(*[F.struct(F.lit(side).alias("side"), F.col(column[side]).alias("y")) for side in sides])
+    points = ords.select("ticker", "day", "x", "close", F.inline(values))
     return points.where(F.col("y").isNotNull()).select("ticker", "side", "day", "x", "y", "close")
 
 
-def envelopes(bars: DataFrame) -> DataFrame:
-    """Upper and lower envelope search over every ticker at once (see ``envelope_search``)."""
-    return envelope_search(_envelope_points(bars), ["ticker", "side"])
+def envelopes(bars: DataFrame, sides: tuple[str, ...] = ("upper", "lower")) -> DataFrame:
+    """Upper and lower envelope search, or one of them, over every ticker at once (see ``envelope_search``)."""
+    return envelope_search(_envelope_points(bars, sides), ["ticker", "side"])
 
 
 def upper_envelope(bars: DataFrame, search: DataFrame | None = None) -> DataFrame:
     """Bars left by the upper envelope search, with the rounds it took (``search`` reuses a finished search)."""
-    s = envelopes(bars) if search is None else search
+    s = envelopes(bars, ("upper",)) if search is None else search
     return s.where((F.col("side") == "upper") & F.col("in_final")).select(
         "ticker", "day", "x", F.col("y").alias("high"), F.col("rounds").cast("int").alias("rounds")
     )
@@ -96,7 +94,7 @@ def upper_envelope(bars: DataFrame, search: DataFrame | None = None) -> DataFram
 
 def lower_envelope(bars: DataFrame, search: DataFrame | None = None) -> DataFrame:
     """Bars left by the lower envelope search, with the rounds it took (``search`` reuses a finished search)."""
-    s = envelopes(bars) if search is None else search
+    s = envelopes(bars, ("lower",)) if search is None else search
     return s.where((F.col("side") == "lower") & F.col("in_final")).select(
         "ticker", "day", "x", F.col("y").alias("low"), F.col("rounds").cast("int").alias("rounds")
     )

@@ -23,6 +23,10 @@ from tally.operators.skew import (
 from tally.sources.tables import distinct_by_key, read_table
 
 
+#: Products with at least this share of all sales are salted before a join.
+BUSY_SHARE = 0.002
+
+
 def distinct_sales(sales: DataFrame) -> DataFrame:
     """One row per order (extract copies removed), only the columns the revenue queries use."""
     return distinct_by_key(sales.select("order_id", "product_id", "num_pieces_sold"), "product_sales")
@@ -38,6 +42,11 @@ def hot_product_ids(sales: DataFrame, top: int = DEFAULT_TOP) -> list[str]:
     return collect_hot_set(hot_products(sales, top), "product_id", top)
 
 
+def busy_product_ids(sales: DataFrame, share: float = BUSY_SHARE) -> list[str]:
+    """Products that would overload a join task, from sketches merged in one pass; no sale is shuffled to find them."""
+    return collect_hot_set(approx_hot_products(sales, share), "product_id", round(2 / share))
+
+
 def salted_product_dimension(products: DataFrame, hot: list[str], factor: int = DEFAULT_FACTOR) -> DataFrame:
     """Products with each hot product copied once per salt value."""
     return replicate_hot_keys(products.select("product_id", "price"), "product_id", hot, factor).select("product_id", "salt", "price")
@@ -50,22 +59,23 @@ def salted_sales(sales: DataFrame, hot: list[str], factor: int = DEFAULT_FACTOR)
     )
 
 
-def salted_sales_join(sales: DataFrame, products: DataFrame, top: int = DEFAULT_TOP, factor: int = DEFAULT_FACTOR, hot: list[str] | None = None) -> DataFrame:
+def salted_sales_join(sales: DataFrame, products: DataFrame, top: int | None = None, factor: int = DEFAULT_FACTOR, hot: list[str] | None = None) -> DataFrame:
     """Sales joined to their product on the salted key: the rows of a plain inner join on ``product_id``.
 
     Copies of a sale have the same product and, since the salt hashes the
     order id, the same salt, so they meet in the same join partition; copies
-    are removed after the join without another shuffle.
+    are removed after the join without another shuffle.  The busiest products
+    are salted, or with ``top`` exactly that many; the result is the same.
     """
     if hot is None:
-        hot = hot_product_ids(sales, top)
+        hot = hot_product_ids(sales, top) if top else busy_product_ids(sales)
     s = salt_fact(sales.select("order_id", "product_id", "num_pieces_sold"), "product_id", hot, ["order_id"], factor)
     p = salted_product_dimension(products, hot, factor)
     joined = s.join(p, ["product_id", "salt"]).select("order_id", "product_id", "salt", "num_pieces_sold", "price")
     return joined.distinct().select("order_id", "product_id", "num_pieces_sold", "price")
 
 
-def skewed_avg_revenue(sales: DataFrame, products: DataFrame, top: int = DEFAULT_TOP, factor: int = DEFAULT_FACTOR) -> DataFrame:
+def skewed_avg_revenue(sales: DataFrame, products: DataFrame, top: int | None = None, factor: int = DEFAULT_FACTOR) -> DataFrame:
     """Mean of price times pieces over all joined sales, and the number of joined sales."""
     joined = salted_sales_join(sales, products, top, factor)
     revenue = F.col("price") * F.col("num_pieces_sold")
@@ -76,14 +86,17 @@ def skewed_avg_revenue(sales: DataFrame, products: DataFrame, top: int = DEFAULT
     )
 
 
-def product_revenue(sales: DataFrame, products: DataFrame, top: int = DEFAULT_TOP, factor: int = DEFAULT_FACTOR) -> DataFrame:
-    """Per product: joined sales, pieces sold and revenue (NULL when the price is unknown)."""
-    joined = salted_sales_join(sales, products, top, factor)
-    return joined.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("sale_cnt"),
-        F.sum("num_pieces_sold").cast("bigint").alias("pieces"),
-        F.sum(F.col("price") * F.col("num_pieces_sold")).cast("decimal(38,2)").alias("revenue"),
+def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: joined sales, pieces sold and revenue (NULL when the price is unknown).
+
+    Sales are summed per product before they meet the price, so the join has one row per product on either side.
+    """
+    sold = distinct_sales(sales).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sale_cnt"), F.sum("num_pieces_sold").cast("bigint").alias("pieces")
     )
+    revenue = F.col("price") * F.col("pieces").cast("decimal(19,0)")
+    joined = sold.join(products.select("product_id", "price"), "product_id")
+    return joined.select("product_id", "sale_cnt", "pieces", revenue.cast("decimal(38,2)").alias("revenue"))
 
 
 def approx_hot_products(sales: DataFrame, share: float = 0.01) -> DataFrame:

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "tally.output.dir"
@@ -70,6 +71,11 @@ def output_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written to its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_run_id() -> str:
     """A sortable, unique name for one run's output folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -2,7 +2,7 @@
 
 State lives in four append-only tables under one folder:
 
-* ``seen``: (record_id, week_start, code) of every counted record, so a copy
+* ``seen``: (record_id, week_start, code) of every counted record by week, so a copy
   loaded in a later batch is recognised with an anti-join and never counts twice;
 * ``counts``: weekly counts, one changelog row per touched week and batch;
 * ``report``: report rows, one changelog row per week whose values changed;
@@ -37,6 +37,7 @@ from tally.plans.claims import (
 )
 from tally.functions.weeks import week_start
 from tally.operators.metrics import conditional_count, pct_change
+from tally.session import is_missing_path
 
 COUNT_COLUMNS = list(CLAIM_TYPE_COLUMNS.values())
 
@@ -45,7 +46,9 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A state table read with its declared schema (no footer inference as files accumulate); empty before the first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -65,8 +68,7 @@ def _visible(spark: SparkSession, state_dir: str, table: str, schema: str, extra
     commits = committed(spark, state_dir).select("version", "attempt")
     if extra:
         commits = commits.unionByName(spark.createDataFrame(list(extra), "version int, attempt string"))
-    # One row per merged batch: a small table, broadcast to the state scan.
-    return _read(spark, f"{state_dir}/{table}", schema).join(F.broadcast(commits), ["version", "attempt"], "left_semi")
+    return _read(spark, f"{state_dir}/{table}", schema).join(commits, ["version", "attempt"], "left_semi")
 
 
 SEEN_SCHEMA = "record_id bigint, week_start date, code string, version int, attempt string"
@@ -82,6 +84,19 @@ def _latest(df: DataFrame, key: str, values: list[str]) -> DataFrame:
     return latest.select(key, *[F.col("v")[c].alias(c) for c in values])
 
 
+def unseen_records(spark: SparkSession, batch: DataFrame, state_dir: str, since: str = WEEKLY_SINCE) -> DataFrame:
+    """The batch's counted records that no earlier batch held: ``record_id``, ``week_start`` and ``code``.
+
+    Copies of a record share its week, so only the weeks in the batch are looked up.
+    """
+    kept = kept_claim_records(batch, since).select(
+        "record_id", week_start("create_dt").alias("week_start"), F.col("record_sub_type_cd").alias("code")
+    )
+    weeks = [row["week_start"] for row in kept.select("week_start").distinct().collect()]
+    seen = _visible(spark, state_dir, "seen", SEEN_SCHEMA).where(F.col("week_start").isin(weeks)).select("record_id", "week_start")
+    return kept.join(seen, ["record_id", "week_start"], "left_anti")
+
+
 def merge_batch(
     spark: SparkSession, batch: DataFrame, state_dir: str, upto: dt.datetime, since: str = WEEKLY_SINCE, after_version: int | None = None
 ) -> int:
@@ -95,12 +110,8 @@ def merge_batch(
     tag = [F.lit(version).alias("version"), F.lit(attempt).alias("attempt")]
     mine = [(version, attempt)]
 
-    seen = _visible(spark, state_dir, "seen", SEEN_SCHEMA).select("record_id")
-    kept = kept_claim_records(batch, since)
-    new = kept.join(seen, "record_id", "left_anti").select(
-        "record_id", week_start("create_dt").alias("week_start"), F.col("record_sub_type_cd").alias("code")
-    )
-    new.select("*", *tag).write.mode("append").parquet(f"{state_dir}/seen")
+    new = unseen_records(spark, batch, state_dir, since)
+    new.select("*", *tag).write.mode("append").partitionBy("week_start").parquet(f"{state_dir}/seen")
 
     added = _visible(spark, state_dir, "seen", SEEN_SCHEMA, mine).where(
         (F.col("version") == version) & (F.col("attempt") == attempt)
@@ -153,19 +164,25 @@ def batch_bounds(records: DataFrame, after: dt.datetime | None, batch_days: int)
 def merge_new_records(
     spark: SparkSession, records: DataFrame, state_dir: str, batch_days: int = 91, max_batches: int | None = None
 ) -> int:
-    """Merge all records loaded after the last commit, in ``loaded_at`` batches; returns batches merged.
+    """Merge all records not merged yet, in ``loaded_at`` batches; returns batches merged.
 
+    A batch starts at the last merged ``loaded_at`` itself, since more records
+    can arrive with that same time; those merged before are recognised.
     ``max_batches`` stops early (the next call resumes where this one stopped).
     """
     version, after = last_commit(spark, state_dir)
     done = 0
-    for upto in batch_bounds(records, after, batch_days):
+    bounds = batch_bounds(records, after, batch_days)
+    if not bounds and after is not None:
+        same_time = records.where(F.col("loaded_at") == F.lit(after).cast("timestamp_ntz"))
+        bounds = [] if unseen_records(spark, same_time, state_dir).isEmpty() else [after]
+    for upto in bounds:
         if max_batches is not None and done >= max_batches:
             break
         lo = after
         cond = F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz")
         if lo is not None:
-            cond = cond & (F.col("loaded_at") > F.lit(lo).cast("timestamp_ntz"))
+            cond = cond & (F.col("loaded_at") >= F.lit(lo).cast("timestamp_ntz"))
         version = merge_batch(spark, records.where(cond), state_dir, upto, after_version=version)
         after = upto
         done += 1

@@ -81,34 +81,30 @@ def test_approx_hot_products_accuracy(spark, sf001):
             assert p not in est
 
 
-@pytest.mark.parametrize("limit", [10**6, 0])
-def test_join_dimension_both_ways(spark, sf001, limit):
-    from tally.operators.skew import join_dimension
+@pytest.fixture(params=["broadcast", "shuffle"])
+def join_way(spark, request):
+    """Run a test with small dimensions broadcast, and with every join shuffled."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, before if request.param == "broadcast" else "-1")
+    yield request.param
+    spark.conf.set(key, before)
 
-    labor, shops = read_table(spark, sf001, "labor_costs"), read_table(spark, sf001, "shops")
-    dim = shops.select("dwh_shop_id", "brand_name")
-    got = join_dimension(labor.select("labor_id", "dwh_shop_id"), dim, "dwh_shop_id", ["labor_id"], how="left", max_broadcast_rows=limit, top=3, factor=5)
-    want = labor.select("labor_id", "dwh_shop_id").join(dim, "dwh_shop_id", "left")
-    key = lambda r: (r["labor_id"], str(r["brand_name"]))
-    assert sorted(got.select("labor_id", "brand_name").collect(), key=key) == sorted(want.select("labor_id", "brand_name").collect(), key=key)
 
+def test_labor_quantiles_both_join_ways(spark, sf001, join_way):
+    from tally.plans import shops
 
-@pytest.mark.parametrize("limit", [10**6, 0])
-def test_external_week_matches_both_join_ways(spark, odd_dir, limit, monkeypatch):
-    from tally.operators import skew
-    from tally.plans import payments
-
-    original = skew.join_dimension
+    labor, dim = read_table(spark, sf001, "labor_costs"), read_table(spark, sf001, "shops")
+    got = {(r["brand_name"], r["netwrk_name"]): r["row_cnt"] for r in shops.labor_cost_quantiles(labor, dim).collect()}
+    want = labor.where("labor_cost_amt is not null").join(dim, "dwh_shop_id").groupBy("brand_name", "netwrk_name").count().collect()
+    assert got == {(r["brand_name"], r["netwrk_name"]): r["count"] for r in want}
 
-    def forced(*args, **kwargs):
-        kwargs["max_broadcast_rows"] = limit
-        kwargs.setdefault("top", 5)
-        kwargs.setdefault("factor", 7)
-        return original(*args, **kwargs)
 
-    monkeypatch.setattr(payments, "join_dimension", forced)
-    got = payments.external_week_matches(read_table(spark, odd_dir, "benefit_payments"))
+def test_external_week_matches_both_join_ways(spark, odd_dir, join_way):
     import duckdb
 
+    from tally.plans import payments
+
+    got = payments.external_week_matches(read_table(spark, odd_dir, "benefit_payments"))
     want = duckdb.sql(payments.EXTERNAL_WEEK_MATCHES_SQL.replace("benefit_payments", f"read_parquet('{odd_dir}/benefit_payments.parquet')")).fetchall()
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
