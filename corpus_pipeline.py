@@ -3,6 +3,9 @@
 Each stage takes the session, the documents its predecessor kept and the folder
 of the raw tables.  ``run`` writes what a stage returns as a table and gives the
 next stage that table, so a lost executor never repeats an earlier stage.
+
+The middle stages tell documents apart by ``doc_id``.  A document without one
+can't be followed through them, so it passes them as it is.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ from tally.llm.source_mix import mix_sources
 from tally.session import write_snapshot
 
 
+def _without_id(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("doc_id").isNull())
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language (no letter at all) and fill in the language where the label is missing."""
     found = identify(docs, train(docs), keep={name: F.col(name) for name in docs.columns}).where(F.col("lang_pred") != UNKNOWN)
@@ -30,22 +37,23 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     """Keep the document with the smallest id of every class of near copies; repeated rows become one."""
     first = near_copy_classes(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
     kept = docs.join(first, "doc_id", "left_semi").withColumn("digest of text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "digest of text"]).select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", "digest of text"]).select(*docs.columns).union(_without_id(docs))
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut every passage that stands in more than one place, and drop documents of which nothing is left."""
-    cut = cut_repeated_passages(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
+    cut = cut_repeated_passages(docs.where(F.col("doc_id").isNotNull()), whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
     cut = cut.where(F.col("text").rlike(r"\S"))
     rest = docs.drop("text").dropDuplicates(["doc_id"])
-    return cut.join(rest, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    counted = cut.join(rest, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    return counted.select(*docs.columns).union(_without_id(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
     times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(copies, "doc_id").select(*docs.columns, times.alias("time")).drop("time")
+    return docs.join(copies, "doc_id").select(*docs.columns, times.alias("time")).drop("time").union(_without_id(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,3 +26,10 @@ def test_odd_rows(spark, name, stage):
         assert out.columns == docs.columns
     assert {1, 4} >= {r.doc_id for r in out.collect()} - {2, 3}
     assert stage(spark, docs.limit(0), "").count() == 0
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_documents_without_an_id_stay(spark, name, stage):
+    rows = [(1, "one two three", "en", "a", 13), (None, "four five six", "en", "a", 13), (None, "seven eight nine", None, None, 16)]
+    kept = stage(spark, spark.createDataFrame(rows, SCHEMA), "").where("doc_id is null")
+    assert sorted(r.text for r in kept.collect()) == ["four five six", "seven eight nine"]
