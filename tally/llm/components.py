@@ -32,6 +32,20 @@ def components(edges: DataFrame) -> DataFrame:
             return roots.union(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
+def joined_components(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """``roots`` as ``components`` returns them, after more ``edges``; a node without a root so far is its own."""
+
+    def root_of(side: str) -> DataFrame:
+        return roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+
+    between = edges.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+    between = between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+    moved = components(between).select(F.col("node").alias("root"), F.col("root").alias("new_root")).checkpoint()
+    old = roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))
+    new = moved.join(roots, moved["root"] == roots["node"], "left_anti").select(F.col("root").alias("node"), F.col("new_root").alias("root"))
+    return old.union(new)
+
+
 def _state(links: DataFrame) -> tuple:
     """A count and an order-free digest, equal for equal edge lists."""
     h = F.xxhash64("a", "b")

@@ -80,13 +80,18 @@ def occurrences(row: np.ndarray, element: np.ndarray) -> np.ndarray:
     return out
 
 
+def number_repeats(row: np.ndarray, element: np.ndarray) -> np.ndarray:
+    """Elements made distinct by their occurrence, so that a counted set becomes a plain one."""
+    return mix(element + occurrences(row, element).astype(np.uint64) * _ODD[1])
+
+
 def signatures(row: np.ndarray, element: np.ndarray, rows: int, counted: bool = False, coordinates: int = COORDINATES) -> np.ndarray:
     """One signature per row; a row without elements has the largest value everywhere.
 
     ``row`` is sorted.  An element weighs 1, or with ``counted`` as much as its number of occurrences.
     """
     if counted:
-        element = mix(element + occurrences(row, element).astype(np.uint64) * _ODD[1])
+        element = number_repeats(row, element)
     out = np.full((rows, coordinates), _EMPTY)
     size = np.bincount(row, minlength=rows)
     reach = (coordinates * math.log(coordinates) + 2 * coordinates) / np.maximum(size, 1)

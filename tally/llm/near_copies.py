@@ -11,6 +11,10 @@ similarity of at least 0.8; a class is everything that links connect.
    from; the other is drawn by hash, anew in every band.
 3. The shingle sets of each pair are compared exactly, and components are taken
    over the links that remain.
+4. Texts that share a band but no component may still be linked past the
+   leaders.  Of each such text the rarest shingles are looked up: two texts that
+   are alike enough must share one of them, early enough in both.  The pairs
+   found so are compared exactly too, and their links join components.
 """
 
 from __future__ import annotations
@@ -19,12 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.byte_blocks import flat_bytes, small_batches
-from tally.llm.components import components
-from tally.llm.dart_minhash import WORDS, bands, shingles, signatures
+from tally.llm.components import components, joined_components
+from tally.llm.dart_minhash import WORDS, bands, number_repeats, shingles, signatures
 from tally.session import checkpoint_dir
 
 SIMILARITY = 0.8
@@ -69,11 +73,31 @@ def _compare(words: int, counted: bool):
     return compare
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` (structs of digest and id) of nodes that share a band with their leader."""
+def _list_shingles(words: int, counted: bool):
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            row, element = shingles(*flat_bytes(batch.column("text")), words)
+            element = number_repeats(row, element) if counted else element
+            order = np.lexsort((element, row))
+            row, element = row[order], element[order]
+            new = np.append(True, (np.diff(row) != 0) | (np.diff(element) != 0))[: len(row)]
+            row, element = row[new], element[new]
+            size = np.bincount(row, minlength=batch.num_rows)[row]
+            columns = [batch.column(name).take(pa.array(row)) for name in ("node", "root")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(size), pa.array(element.view(np.int64))], ["node", "root", "size", "shingle"])
+
+    return list_shingles
+
+
+def band_members(nodes: DataFrame) -> DataFrame:
+    """``node`` (a struct of digest and id), ``band`` and its ``size`` for every band that several nodes share."""
     members = nodes.select(F.struct("digest", "id").alias("node"), F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(crowded, "band").checkpoint()
+    return members.join(crowded, "band")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of nodes of which one leads a band that both are in."""
     ranked = members.join(members.groupBy("node").agg(F.sum("size").alias("crowd")), "node")
     leaders = ranked.groupBy("band").agg(
         F.max_by("node", F.struct("crowd", "node")).alias("hub"), F.min_by("node", F.xxhash64("band", "node.digest")).alias("drawn")
@@ -82,6 +106,35 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
+def divided_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the nodes that share a band with a node of another component."""
+    rooted = members.join(roots.withColumnRenamed("node", "digest"), F.col("node.digest") == F.col("digest"), "left")
+    rooted = rooted.select("node", "band", F.coalesce("root", "node.digest").alias("root"))
+    divided = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return rooted.join(divided, "band", "left_semi").select("node", "root").distinct()
+
+
+def pairs_by_rare_shingles(listed: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of nodes with different roots that can reach ``similarity``, and few that can't.
+
+    ``listed`` has ``node``, ``root``, ``size`` and ``shingle``.  Shingles are put in one order for all nodes, rarest
+    first.  From the first shingle that two nodes share, both must have enough left to reach the needed overlap.
+    In the group of a shingle, the component with most members is not paired with itself.
+    """
+    uses = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    rarest_last = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("shingle"))
+    early = listed.join(uses, "shingle").withColumn("left", F.row_number().over(rarest_last))
+    early = early.where(F.col("left") >= F.col("size") * similarity - 1e-6).drop("uses").checkpoint()
+    per_root = early.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("members"))
+    mixed = per_root.groupBy("shingle").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
+    early = early.join(mixed.where("roots > 1").drop("roots"), "shingle")
+    one, other = early.where("root != main").alias("x"), early.alias("y")
+    needed = (F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)) - 1e-6
+    enough = F.least("x.left", "y.left") >= needed
+    met = one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & enough)
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_copy_classes(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -109,10 +162,21 @@ def near_copy_classes(
         same = (F.col(f"{side}.id") == read["id"]) & (F.col(f"{side}.digest") == read["digest"])
         return pairs.join(read, same).drop("id", "digest")
 
-    pairs = with_text(with_text(candidate_pairs(nodes), "a"), "b")
-    pairs = pairs.select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), "text_a", "text_b")
-    links = pairs.mapInArrow(_compare(words, counted), "a binary, b binary, similarity double").where(F.col("similarity") >= similarity)
-    roots = components(links.select("a", "b"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = with_text(with_text(pairs, "a"), "b").select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), "text_a", "text_b")
+        compared = pairs.mapInArrow(_compare(words, counted), "a binary, b binary, similarity double")
+        return compared.where(F.col("similarity") >= similarity).select("a", "b")
+
+    members = band_members(nodes).checkpoint()
+    roots = components(linked(candidate_pairs(members)))
+
+    divided = divided_nodes(members, roots)
+    read = texts.join(divided, (F.col("node.id") == F.col("id")) & (F.col("node.digest") == F.col("digest"))).dropDuplicates(["digest"])
+    node_type = members.schema["node"].dataType.simpleString()
+    listed = read.select("node", "root", "text").mapInArrow(
+        _list_shingles(words, counted), f"node {node_type}, root binary, size long, shingle long"
+    )
+    roots = joined_components(roots, linked(pairs_by_rare_shingles(listed, similarity)))
 
     rooted = signed.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
         "id", F.coalesce("root", "digest").alias("root"), (F.size("bands") > 0).alias("has_words")

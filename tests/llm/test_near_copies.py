@@ -9,9 +9,9 @@ import pyarrow as pa
 from tests.llm.helpers import one_component_each
 
 from tally.llm.byte_blocks import flat_bytes
-from tally.llm.components import components
+from tally.llm.components import components, joined_components
 from tally.llm.dart_minhash import shingles, signatures
-from tally.llm.near_copies import near_copy_classes
+from tally.llm.near_copies import near_copy_classes, pairs_by_rare_shingles
 
 
 def word_sets(text: str | None) -> set[tuple[str, ...]]:
@@ -54,6 +54,49 @@ def test_classes_match_all_pairs(spark):
     assert got == one_component_each(len(texts), links)
 
 
+def test_links_past_the_leaders_of_a_crowd(spark):
+    """A crowd of copies of one text; the other texts are alike only to one ordinary copy each."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for copy in range(80):
+        edited = list(base)
+        edited[(copy * 3) % 260 : (copy * 3) % 260 + 22] = [f"c{copy}x{i}" for i in range(22)]
+        texts.append(" ".join(edited))
+        if copy % 4 == 0:
+            start = rng.choice([i for i in range(0, 270) if abs(i - (copy * 3) % 260) > 40])
+            edited[start : start + 20] = [f"d{copy}x{i}" for i in range(20)]
+            texts.append(" ".join(edited))
+    texts.append(" ".join(base))
+    sets = [word_sets(t) for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if jaccard(sets[i], sets[j]) >= 0.8]
+    assert sum(jaccard(s, sets[-1]) < 0.8 for s in sets) == 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == one_component_each(len(texts), links)
+
+
+def test_rare_shingles_find_every_pair(spark):
+    rng = random.Random(5)
+    cores = [rng.sample(range(500), 40) for _ in range(4)]
+    sets = [set(rng.sample(core, rng.randint(34, 40))) | set(rng.sample(range(500), rng.randint(0, 5))) for core in cores for _ in range(25)]
+    roots = [rng.randrange(12) for _ in sets]
+    rows = [(n, roots[n], len(s), shingle) for n, s in enumerate(sets) for shingle in s]
+    listed = spark.createDataFrame(rows, "node long, root long, size long, shingle long")
+    got = [(r.a, r.b) for r in pairs_by_rare_shingles(listed, 0.8).collect()]
+    apart = {(i, j) for j in range(len(sets)) for i in range(j) if roots[i] != roots[j]}
+    alike = {(i, j) for i, j in apart if jaccard(sets[i], sets[j]) >= 0.8}
+    assert len(got) == len(set(got)) and len(alike) > 50
+    assert alike <= set(got) < apart
+    assert pairs_by_rare_shingles(listed.limit(0), 0.8).count() == 0
+
+
+def test_more_edges_join_components(spark):
+    roots = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "node long, root long")
+    edges = spark.createDataFrame([(2, 6), (3, 4), (7, 9)], "a long, b long")
+    got = sorted((r.node, r.root) for r in joined_components(roots, edges).collect())
+    assert got == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 1), (6, 1), (7, 7), (8, 7), (9, 7)]
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (None, "a b c d e f", None), (None, None, None), (2, "", "y"), (1, "other", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, root string")
