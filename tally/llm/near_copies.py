@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tally.llm.byte_blocks import flat_bytes, small_batches
 from tally.llm.components import components, joined_components
 from tally.llm.dart_minhash import WORDS, bands, number_repeats, shingles, signatures
-from tally.session import checkpoint_dir
+from tally.session import checkpoint_dir, write_snapshot
 
 SIMILARITY = 0.8
 #: 25 bands of 5 coordinates miss 1 pair in 20,000 at similarity 0.8.
@@ -135,6 +135,14 @@ def pairs_by_rare_shingles(listed: DataFrame, similarity: float) -> DataFrame:
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``text``.  The nodes are written first: Spark then knows their size and need not shuffle all texts if they are few."""
+    spark = nodes.sparkSession
+    nodes = spark.read.parquet(write_snapshot(nodes, "near_copy_candidates", checkpoint_dir(spark)))
+    same = (F.col("node.id") == texts["id"]) & (F.col("node.digest") == texts["digest"])
+    return texts.join(nodes, same).select("node", "text").dropDuplicates(["node"])
+
+
 def near_copy_classes(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -157,25 +165,20 @@ def near_copy_classes(
     signed = texts.mapInArrow(_sign(words, counted), f"id {id_type}, digest binary, bands array<long>").checkpoint()
     nodes = signed.where(F.size("bands") > 0).groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
 
-    def with_text(pairs: DataFrame, side: str) -> DataFrame:
-        read = texts.select("id", "digest", F.col("text").alias(f"text_{side}"))
-        same = (F.col(f"{side}.id") == read["id"]) & (F.col(f"{side}.digest") == read["digest"])
-        return pairs.join(read, same).drop("id", "digest")
+    members = band_members(nodes).checkpoint()
+    bodies = _texts_of(members.select("node").distinct(), texts).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = with_text(with_text(pairs, "a"), "b").select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), "text_a", "text_b")
+        for side in ("a", "b"):
+            pairs = pairs.join(bodies.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), "text_a", "text_b")
         compared = pairs.mapInArrow(_compare(words, counted), "a binary, b binary, similarity double")
         return compared.where(F.col("similarity") >= similarity).select("a", "b")
 
-    members = band_members(nodes).checkpoint()
     roots = components(linked(candidate_pairs(members)))
-
-    divided = divided_nodes(members, roots)
-    read = texts.join(divided, (F.col("node.id") == F.col("id")) & (F.col("node.digest") == F.col("digest"))).dropDuplicates(["digest"])
     node_type = members.schema["node"].dataType.simpleString()
-    listed = read.select("node", "root", "text").mapInArrow(
-        _list_shingles(words, counted), f"node {node_type}, root binary, size long, shingle long"
-    )
+    listed = bodies.join(divided_nodes(members, roots), "node").select("node", "root", "text")
+    listed = listed.mapInArrow(_list_shingles(words, counted), f"node {node_type}, root binary, size long, shingle long")
     roots = joined_components(roots, linked(pairs_by_rare_shingles(listed, similarity)))
 
     rooted = signed.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
