@@ -83,8 +83,8 @@ def _list_shingles(words: int, counted: bool):
             new = np.append(True, (np.diff(row) != 0) | (np.diff(element) != 0))[: len(row)]
             row, element = row[new], element[new]
             size = np.bincount(row, minlength=batch.num_rows)[row]
-            columns = [batch.column(name).take(pa.array(row)) for name in ("node", "root")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(size), pa.array(element.view(np.int64))], ["node", "root", "size", "shingle"])
+            node = batch.column("node").take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([node, pa.array(size), pa.array(element.view(np.int64))], ["node", "size", "shingle"])
 
     return list_shingles
 
@@ -114,17 +114,17 @@ def divided_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.join(divided, "band", "left_semi").select("node", "root").distinct()
 
 
-def pairs_by_rare_shingles(listed: DataFrame, similarity: float) -> DataFrame:
+def pairs_by_rare_shingles(listed: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """All pairs ``a``, ``b`` of nodes with different roots that can reach ``similarity``, and few that can't.
 
-    ``listed`` has ``node``, ``root``, ``size`` and ``shingle``.  Shingles are put in one order for all nodes, rarest
+    ``listed`` has ``node``, ``size`` and ``shingle``, ``roots`` has ``node`` and ``root``.  Shingles are put in one order for all nodes, rarest
     first.  From the first shingle that two nodes share, both must have enough left to reach the needed overlap.
     In the group of a shingle, the component with most members is not paired with itself.
     """
     uses = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     rarest_last = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("shingle"))
     early = listed.join(uses, "shingle").withColumn("left", F.row_number().over(rarest_last))
-    early = early.where(F.col("left") >= F.col("size") * similarity - 1e-6).drop("uses").checkpoint()
+    early = early.where(F.col("left") >= F.col("size") * similarity - 1e-6).drop("uses").join(roots, "node").checkpoint()
     per_root = early.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("members"))
     mixed = per_root.groupBy("shingle").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
     early = early.join(mixed.where("roots > 1").drop("roots"), "shingle")
@@ -176,10 +176,14 @@ def near_copy_classes(
         return compared.where(F.col("similarity") >= similarity).select("a", "b")
 
     roots = components(linked(candidate_pairs(members)))
-    node_type = members.schema["node"].dataType.simpleString()
-    listed = bodies.join(divided_nodes(members, roots), "node").select("node", "root", "text")
-    listed = listed.mapInArrow(_list_shingles(words, counted), f"node {node_type}, root binary, size long, shingle long")
-    roots = joined_components(roots, linked(pairs_by_rare_shingles(listed, similarity)))
+    # A 64-bit key keeps the shingle rows small.  Texts that share a key are looked up together and compared apart.
+    divided = divided_nodes(members, roots).withColumn("key", F.xxhash64("node.digest")).checkpoint()
+    listed = bodies.join(divided, "node").select(F.col("key").alias("node"), "text")
+    listed = listed.mapInArrow(_list_shingles(words, counted), "node long, size long, shingle long")
+    late = pairs_by_rare_shingles(listed, divided.select(F.col("key").alias("node"), F.xxhash64("root").alias("root")), similarity)
+    for side in ("a", "b"):
+        late = late.withColumnRenamed(side, "key").join(divided.select("key", F.col("node").alias(side)), "key").drop("key")
+    roots = joined_components(roots, linked(late))
 
     rooted = signed.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
         "id", F.coalesce("root", "digest").alias("root"), (F.size("bands") > 0).alias("has_words")

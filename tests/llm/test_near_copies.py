@@ -80,14 +80,15 @@ def test_rare_shingles_find_every_pair(spark):
     cores = [rng.sample(range(500), 40) for _ in range(4)]
     sets = [set(rng.sample(core, rng.randint(34, 40))) | set(rng.sample(range(500), rng.randint(0, 5))) for core in cores for _ in range(25)]
     roots = [rng.randrange(12) for _ in sets]
-    rows = [(n, roots[n], len(s), shingle) for n, s in enumerate(sets) for shingle in s]
-    listed = spark.createDataFrame(rows, "node long, root long, size long, shingle long")
-    got = [(r.a, r.b) for r in pairs_by_rare_shingles(listed, 0.8).collect()]
+    rows = [(n, len(s), shingle) for n, s in enumerate(sets) for shingle in s]
+    listed = spark.createDataFrame(rows, "node long, size long, shingle long")
+    rooted = spark.createDataFrame(list(enumerate(roots)), "node long, root long")
+    got = [(r.a, r.b) for r in pairs_by_rare_shingles(listed, rooted, 0.8).collect()]
     apart = {(i, j) for j in range(len(sets)) for i in range(j) if roots[i] != roots[j]}
     alike = {(i, j) for i, j in apart if jaccard(sets[i], sets[j]) >= 0.8}
     assert len(got) == len(set(got)) and len(alike) > 50
     assert alike <= set(got) < apart
-    assert pairs_by_rare_shingles(listed.limit(0), 0.8).count() == 0
+    assert pairs_by_rare_shingles(listed.limit(0), rooted, 0.8).count() == 0
 
 
 def test_more_edges_join_components(spark):
