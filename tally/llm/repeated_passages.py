@@ -15,6 +15,11 @@ How the corpus is spread over the cluster:
 * What is left are anchors with several different contexts, such as the two ends
   of a shared passage.  One copy of each such context goes to the anchor's
   block, where its suffixes are sorted (see ``suffix_blocks``).
+* A passage in very many documents has other text around it in each, so the
+  anchors at its ends have more contexts than fit one block.  The windows of
+  such a crowded anchor are dealt by what they hold: first in parts of
+  ``PART`` neighbours, keyed by the bytes that all of them cover, and then one
+  by one where parts with equal keys differ.
 
 Copies are merged before they are shuffled, so a passage that a third of all
 documents share sends one context from each task.
@@ -29,13 +34,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.byte_blocks import RollingHash, flat_bytes, row_blocks
+from tally.llm.byte_blocks import RollingHash, flat_bytes, row_blocks, small_batches
 from tally.llm.suffix_blocks import SuffixBlock
 from tally.session import checkpoint_dir
 
 WIDTH = 200
 GRAM = 48
 BLOCK_TEXT = 1 << 21
+#: An anchor with more different contexts than this is crowded.
+CROWD = 5_000
+PART = 16
 
 _PLACE_BITS = np.uint64(20)
 _LONGEST_PIECE = 1 << 19
@@ -103,19 +111,53 @@ def _find_runs(width: int):
     return find
 
 
+def _find_parts(width: int, crowded: np.ndarray):
+    """The windows of crowded anchors in parts, each with the hash of every window."""
+    gram = min(GRAM, width)
+
+    def parts_of(context: np.ndarray, anchor: int) -> tuple[np.ndarray, ...]:
+        rolling = RollingHash(context)
+        hashes = rolling.windows(width).view(np.int64)
+        place = int(np.argmax(rolling.windows(gram).view(np.int64) == anchor))
+        # Parts are counted from the anchor, so equal windows are in equal parts whatever their contexts are.
+        part = (place - np.arange(len(hashes))) // PART
+        first = np.flatnonzero(np.append(True, np.diff(part) != 0))
+        end = np.append(first[1:], len(hashes))
+        core = place - part[first] * PART
+        return first, end - first, rolling.spans(core, core + width - PART + 1), rolling.spans(first, end + width - 1), hashes
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            data, bounds = flat_bytes(batch.column("text"))
+            row, first, windows, _, anchor, _ = window_runs(data, bounds, width)
+            runs = np.flatnonzero(np.isin(anchor, crowded))
+            if not len(runs):
+                continue
+            at = bounds[row[runs]] + first[runs]
+            found = [parts_of(data[a : a + n + width - 1], key) for a, n, key in zip(at, windows[runs], anchor[runs], strict=True)]
+            starts, sizes, cores, contexts, hashes = (np.concatenate(part).view(np.int64) for part in zip(*found, strict=True))
+            run = np.repeat(runs, [len(part[0]) for part in found])
+            keys = [batch.column(name).take(pa.array(row[run])) for name in ("id", "digest")]
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(hashes))
+            columns = [*keys, *map(pa.array, (first[run] + starts, sizes, np.ones(len(run), np.int64), cores, contexts)), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "first", "windows", "repeats", "anchor", "context", "hashes"])
+
+    return find
+
+
 def _sort_blocks(width: int):
     """Suffix-sort contexts that arrive ordered by anchor, in blocks of about ``BLOCK_TEXT`` bytes of whole anchors."""
 
     def judge(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        data, bounds = flat_bytes(table.column("context_bytes"))
-        windows = np.asarray(table.column("windows"))
+        table = {name: pa.concat_arrays([batch.column(name) for batch in held]) for name in ("id", "digest", "first", "windows")}
+        data, bounds = flat_bytes(pa.concat_arrays([batch.column("context_bytes").cast(pa.large_binary()) for batch in held]))
+        windows = np.asarray(table["windows"])
         offset = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
         repeated = np.sort(SuffixBlock(data, width).repeated(np.repeat(bounds[:-1], windows) + offset))
         row = np.searchsorted(bounds, repeated, side="right") - 1
         lead = np.flatnonzero(np.append(True, (np.diff(repeated) != 1) | (np.diff(row) != 0))) if len(row) else row
-        first = np.asarray(table.column("first"))[row[lead]] + repeated[lead] - bounds[row[lead]]
-        keys = [table.column(name).take(pa.array(row[lead])) for name in ("id", "digest")]
+        first = np.asarray(table["first"])[row[lead]] + repeated[lead] - bounds[row[lead]]
+        keys = [table[name].take(pa.array(row[lead])) for name in ("id", "digest")]
         return pa.RecordBatch.from_arrays([*keys, pa.array(first), pa.array(np.diff(np.append(lead, len(row))))], ["id", "digest", "first", "windows"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,27 +179,56 @@ def _sort_blocks(width: int):
     return sort
 
 
-def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Where repeated windows start: ``id``, ``digest``, ``first`` and ``windows`` (so many neighbouring starts).
-
-    ``texts`` has ``id``, ``digest`` (a short hash, to tell texts apart that share an id) and ``text`` as bytes.
-    """
-    checkpoint_dir(texts.sparkSession)
-    id_type = texts.schema["id"].dataType.simpleString()
-    runs = texts.mapInArrow(
-        _find_runs(width), f"id {id_type}, digest smallint, first long, windows long, repeats long, anchor long, context long"
-    )
+def _settle(runs: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The runs whose anchor stands in several places, the ranges of those that are repeated as a whole, and one run of
+    each different context where an anchor has several."""
     # Most anchors stand in one place only; they are dropped while a run is still a few numbers.
     shared = runs.groupBy("anchor").agg(
         F.sum("repeats").alias("places"), (F.min("context") != F.max("context")).alias("mixed")
     ).where("places > 1")
-    runs = runs.join(shared.select("anchor", "mixed"), "anchor").checkpoint()
-    one = [F.first(c).alias(c) for c in ("id", "digest", "first", "windows", "mixed")]
+    runs = runs.join(shared.select("anchor", "mixed", (F.col("places") > CROWD).alias("common")), "anchor").checkpoint()
+    one = [F.first(c).alias(c) for c in ("id", "digest", "first", "windows", "mixed", *carried)]
     contexts = runs.groupBy("anchor", "context").agg(F.sum("repeats").alias("copies"), *one)
     whole = runs.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"]).select(
         "id", "digest", "first", (F.col("windows") * F.col("repeats")).alias("windows")
     )
-    rivals = contexts.where("mixed")
+    return runs, whole, contexts.where("mixed")
+
+
+def _crowded_ranges(texts: DataFrame, width: int, crowded: np.ndarray) -> DataFrame:
+    """``repeated_ranges`` for the windows of crowded anchors."""
+    id_type = texts.schema["id"].dataType.simpleString()
+    parts = texts.mapInArrow(
+        _find_parts(width, crowded),
+        f"id {id_type}, digest smallint, first long, windows long, repeats long, anchor long, context long, hashes array<long>",
+    )
+    _, whole, rivals = _settle(parts, "hashes")
+    windows = rivals.select("id", "digest", "first", F.posexplode("hashes").alias("place", "anchor")).select(
+        "id", "digest", (F.col("first") + F.col("place")).alias("first"), F.lit(1).cast("long").alias("windows"),
+        F.lit(1).cast("long").alias("repeats"), "anchor", F.col("anchor").alias("context"),
+    )
+    return whole.unionByName(_settle(windows)[1])
+
+
+def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Where repeated windows start: ``id``, ``digest``, ``first`` and ``windows`` (so many neighbouring starts).
+
+    ``texts`` has ``id``, ``digest`` (a short hash, to tell texts apart that share an id) and ``text`` as bytes.
+    """
+    checkpoint_dir(texts.sparkSession)
+    id_type = texts.schema["id"].dataType.simpleString()
+    runs, whole, rivals = _settle(
+        texts.mapInArrow(
+            _find_runs(width), f"id {id_type}, digest smallint, first long, windows long, repeats long, anchor long, context long"
+        )
+    )
+    different = runs.where("common and mixed").select("anchor", "context").distinct()
+    crowded = different.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
+    keys = np.sort(crowded.toArrow()["anchor"].to_numpy())
+    if len(keys):
+        whole = whole.unionByName(_crowded_ranges(texts, width, keys))
+        known = texts.sparkSession.createDataFrame(pa.table({"anchor": keys}))
+        rivals = rivals.join(F.broadcast(known), "anchor", "left_anti")
     # Texts are dealt by id alone, as they are once more when they are cut; so they are shuffled only once.
     same_text = F.col("r.digest") - F.col("t.digest") == 0
     placed = rivals.alias("r").join(texts.alias("t"), (F.col("r.id") == F.col("t.id")) & same_text)

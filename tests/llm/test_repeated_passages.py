@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tally.llm import repeated_passages
 from tally.llm.repeated_passages import cut_repeated_passages, run_repeated_passages
 from tally.llm.suffix_blocks import SuffixBlock
 
@@ -53,6 +54,32 @@ def test_matches_brute_force(spark, width):
         assert got[i] == (kept, spans, size, size - len(kept)), (i, texts[i])
 
 
+class SmallBlock(SuffixBlock):
+    """A block that refuses more text than a task should hold in this test."""
+
+    def __init__(self, data: np.ndarray, depth: int):
+        assert len(data) < 20_000
+        super().__init__(data, depth)
+
+
+@pytest.mark.parametrize("width", [200, 60])
+def test_passage_with_many_surroundings_is_split(spark, monkeypatch, width):
+    monkeypatch.setattr(repeated_passages, "SuffixBlock", SmallBlock)
+    monkeypatch.setattr(repeated_passages, "BLOCK_TEXT", 2_000)
+    monkeypatch.setattr(repeated_passages, "CROWD", 20, raising=False)
+    rng = random.Random(3)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefgh", k=n))
+
+    shared = letters(500)
+    texts = [letters(rng.randint(0, 300)) + shared[rng.choice([0, 0, 0, 9]) :] + letters(rng.randint(0, 300)) for _ in range(200)]
+    texts += [texts[0][5:], texts[1][:-5], letters(400), *made_up_texts(width)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in cut_repeated_passages(docs, width=width).collect()}
+    assert got == dict(enumerate(brute_force(texts, width)))
+
+
 def test_whole_characters_stay_valid(spark):
     shared = "é" * 150
     docs = spark.createDataFrame([(1, "a" + shared + "ü"), (2, "bö" + shared), (3, shared[:99])], "doc_id long, text string")
