@@ -7,7 +7,9 @@ on the way from there up to the body is the threshold for the other parts of the
 page.  If an article or main element holds the heart, it is taken as a whole.
 
 Elements that say what they are, such as menus, forms, adverts or comments, are
-left out before anything is counted.
+left out before anything is counted.  A class name or a form can also stand
+around the whole page (``has-sidebar``), so those that hold an article or most
+of the page's text are kept for the densities to judge.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from tally.llm.byte_blocks import small_batches
 
 #: Elements without text of their own kind.
 LEFT_OUT = frozenset(
-    "head title script style noscript template iframe object svg canvas nav footer aside form button select textarea dialog menu".split()
+    "head title script style noscript template iframe object svg canvas nav footer aside button select textarea dialog menu".split()
 )
 #: Words in a class or id, and roles, that mark a part as no article text.
 MARKED_WORDS = frozenset(
@@ -33,6 +35,8 @@ MARKED_WORDS = frozenset(
     "navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies share sharing social related recommended promo "
     "newsletter subscribe subscription pagination widget complementary contentinfo search alert".split()
 )
+#: A marked element with fewer characters than this outside links is never taken for the frame of a page.
+LEAST_FRAME = 250
 COMMENT_WORDS = frozenset("comment comments disqus replies".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -61,20 +65,29 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element says that it holds no article text."""
+def _is_hidden(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element never holds article text or isn't shown."""
     if tag in LEFT_OUT or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    words: set[str] = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        name = name.lower()
+        name, value = name.lower(), "".join(values)
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
-        if name in ("class", "id", "role"):
-            words.update(word.lower() for word in _WORD.findall(value))
+    return False
+
+
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether an element says that it holds no article text, unless it is the frame of the page."""
+    if tag == "form":
+        return True
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    words: set[str] = set()
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            words.update(word.lower() for word in _WORD.findall("".join(values)))
     return not words.isdisjoint(COMMENT_WORDS if tag == "article" else MARKED_WORDS)
 
 
@@ -85,6 +98,7 @@ class _Page:
         self.tags, self.parents, self.texts = ["html"], [-1], []
         self._open, self._left_out = [0], 0  # elements that are left out stand in the list of open ones as -1
         self._names_left_out: list[str] = []
+        self._marked: set[int] = set()
         end = 0
         for token in _TOKEN.finditer(source):
             self._text(source[end : token.start()])
@@ -96,6 +110,33 @@ class _Page:
                 else:
                     self._start(tag, token[4])
         self._text(source[end:])
+        if self._marked:
+            self._leave_out_marked()
+
+    def _leave_out_marked(self) -> None:
+        """Take out the marked elements, and all inside them, that are no frame of the page."""
+        size = len(self.tags)
+        chars, in_link, has_article, out = [0] * size, [False] * size, [False] * size, [False] * size
+        for node in range(1, size):
+            in_link[node] = self.tags[node] == "a" or in_link[self.parents[node]]
+        for node, text in self.texts:
+            if text and not in_link[node]:
+                chars[node] += len(text) - text.count(" ") - text.count("\n")
+        for node in range(size - 1, 0, -1):
+            parent = self.parents[node]
+            chars[parent] += chars[node]
+            has_article[parent] |= has_article[node] or (self.tags[node] in ("article", "main") and node not in self._marked)
+        least = max(LEAST_FRAME, chars[0] / 2)
+        place, tags, parents = [0] * size, ["html"], [-1]
+        for node in range(1, size):
+            parent = self.parents[node]
+            out[node] = out[parent] or (node in self._marked and not has_article[node] and chars[node] < least)
+            if not out[node]:
+                place[node] = len(tags)
+                tags.append(self.tags[node])
+                parents.append(place[parent])
+        self.texts = [(place[node], text) for node, text in self.texts if not out[node]]
+        self.tags, self.parents = tags, parents
 
     def _text(self, text: str) -> None:
         if text and self._left_out == 0:
@@ -114,14 +155,17 @@ class _Page:
                 self._add(tag)
             return
         in_article = any(node >= 0 and self.tags[node] in ("article", "main") for node in self._open)
-        if self._left_out or _is_marked(tag, attributes, in_article):
+        if self._left_out or _is_hidden(tag, attributes, in_article):
             self._left_out += 1
             self._names_left_out.append(tag)
             self._open.append(-1)
             return
+        node = self._add(tag)
         if tag in BLOCKS:
-            self.texts.append((self._open[-1], None))
-        self._open.append(self._add(tag))
+            self.texts.append((node, None))
+        if _is_marked(tag, attributes):
+            self._marked.add(node)
+        self._open.append(node)
 
     def _add(self, tag: str) -> int:
         self.tags.append(tag)
