@@ -28,8 +28,11 @@ def _without_id(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language (no letter at all) and fill in the language where the label is missing."""
-    found = identify(docs, train(docs), keep={name: F.col(name) for name in docs.columns}).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without any letter and fill in the language where the label is missing, if any label is there to learn from."""
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model, keep={name: F.col(name) for name in docs.columns}).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -33,3 +33,9 @@ def test_documents_without_an_id_stay(spark, name, stage):
     rows = [(1, "one two three", "en", "a", 13), (None, "four five six", "en", "a", 13), (None, "seven eight nine", None, None, 16)]
     kept = stage(spark, spark.createDataFrame(rows, SCHEMA), "").where("doc_id is null")
     assert sorted(r.text for r in kept.collect()) == ["four five six", "seven eight nine"]
+
+
+def test_documents_stay_when_none_has_a_language_label(spark):
+    rows = [(1, "one two three", None, "a", 13), (2, "12 + 3", None, "a", 6), (3, None, None, "a", None), (4, "où", None, None, 2)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
