@@ -3,8 +3,10 @@
 Every element of a page gets a density: its characters per tag, lowered by the
 share of characters and tags that belong to links.  The element whose children
 have the largest sum of densities is the heart of the text.  The lowest density
-on the way from there up to the body is the threshold for the other parts of the
-page.  If an article or main element holds the heart, it is taken as a whole.
+on the way from there up to the body is the threshold for the parts that branch
+off on that way, at every level.  The heart is taken as a whole, and so is an
+article element around it, since its author says where the article ends.  Of a
+main element only the inside is judged.
 
 Elements that say what they are, such as menus, forms, adverts or comments, are
 left out before anything is counted.  A class name or a form can also stand
@@ -44,7 +46,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold parts of a page rather than text, so a low density can rule them out.
-CONTAINERS = frozenset("div section span table center td header".split())
+CONTAINERS = frozenset("div section span table tbody tr center td header form fieldset ul ol dl details".split())
 #: An opening tag ends these elements if one is open, up to the element that bounds the search.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -231,13 +233,15 @@ def _chosen(page: _Page) -> list[bool]:
     path = [heart]
     while path[-1] > 0:
         path.append(page.parents[path[-1]])
-    whole = next((node for node in path if page.tags[node] in ("article", "main")), None)
+    top = next((k for k, node in enumerate(path) if page.tags[node] in ("article", "main")), len(path) - 1)
+    path = path[: top + 1]
     threshold = min((density[node] for node in path if page.tags[node] not in ("html", "body")), default=0.0)
-    taken = [whole is None] * size
+    judged = set() if page.tags[path[-1]] == "article" else set(path[1:])
+    taken = [path[-1] == 0] * size
     for node in range(1, size):
         parent = page.parents[node]
-        taken[node] = node == whole or taken[parent]
-        if whole is None and page.tags[parent] in ("html", "body") and page.tags[node] in CONTAINERS:
+        taken[node] = node == path[-1] or taken[parent]
+        if parent in judged and page.tags[node] in CONTAINERS:
             taken[node] = density[node] >= threshold
     return taken
 
