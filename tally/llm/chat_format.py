@@ -118,8 +118,9 @@ def loss_text(segments: Column | str) -> Column:
 
 
 def format_digests(turns: DataFrame) -> DataFrame:
-    """What can be read back from each formatted conversation: turns and trained text, as sizes and digests."""
-    done = format_chats(turns).select("conv_id", "formatted", read_turns("formatted").alias("turns"), loss_text("segments").alias("trained"))
+    """What can be read back from each formatted conversation: turns and trained text, as sizes and digests, and whether
+    its roles are in order."""
+    done = format_chats(turns).select("conv_id", "formatted", "valid_order", read_turns("formatted").alias("turns"), loss_text("segments").alias("trained"))
     listed = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
     return done.select(
         "conv_id",
@@ -128,4 +129,5 @@ def format_digests(turns: DataFrame) -> DataFrame:
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid_order",
     )
