@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 TOKENS = 3
 COORDINATES = 64
 PAIR = 2
-#: Tokens are runs without white space, cut so that scripts without spaces have several.
-TOKEN_PATTERN = r"\S{1,12}"
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+_WITHOUT_SPACES = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: Tokens are runs without white space, cut where they are long.  In scripts that write no spaces every character is a
+#: token, so an inserted one doesn't shift the cuts after it.
+TOKEN_PATTERN = rf"[^\s{_WITHOUT_SPACES}]{{1,12}}|\S"
 
 _PLACE_BITS = 24  # texts of up to 16 million tokens keep their exact order
 _COORDINATE_SHIFT = 63 - (COORDINATES - 1).bit_length()
