@@ -93,7 +93,8 @@ def nearest_vectors(
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of the nearest vectors found for each query.
 
     A query is not its own neighbour, and equal scores go to the smaller id.  Vectors that are NULL or zero, that hold a
-    NULL or a number that isn't finite, that have no id, or that are not as long as most take no part, on either side.
+    NULL or a number that isn't finite, or that have no id take no part, on either side.  Vectors are compared with those of
+    their own length.
     Repeated rows count once.  Other columns are not read.
     """
 
@@ -102,20 +103,28 @@ def nearest_vectors(
         return kept.where(F.col("id").isNotNull() & _usable(F.col("vector"))).withColumn("hash", F.xxhash64("vector"))
 
     known = clean(vectors)
-    lengths = known.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length, count = lengths or (0, 0)
-    shards = max(1, round(count / shard_vectors))
+    # Every length has shards of its own, numbered from ``first`` to ``last``.
+    ranges, shards = [], 0
+    for length, count in known.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect():
+        first, shards = shards, shards + max(1, round(count / shard_vectors))
+        ranges.append((length, first, shards - 1))
+    numbers = F.broadcast(vectors.sparkSession.createDataFrame(ranges, "length int, first long, last long"))
+
+    def with_shards(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("length", F.size("vector")).join(numbers, "length")
+
     smallest = Window.partitionBy("hash", "vector").orderBy("id")
     # Of equal vectors, a query can only return the smallest ids, and one more in case it is among them.
-    indexed = known.where(F.size("vector") == length).withColumn("place", F.dense_rank().over(smallest)).where(F.col("place") <= neighbours + 1)
+    indexed = known.withColumn("place", F.dense_rank().over(smallest)).where(F.col("place") <= neighbours + 1)
     nodes = indexed.groupBy("hash", "vector").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-    asked = clean(queries).where(F.size("vector") == length).dropDuplicates(["id", "hash"])
-    stored = nodes.select(F.pmod("hash", F.lit(shards)).alias("shard"), F.lit(0).alias("asks"), "ids", "vector")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
-    asking = asked.select(every, F.lit(1).alias("asks"), F.array("id").alias("ids"), "vector")
+    asked = clean(queries).dropDuplicates(["id", "hash"])
+    own = F.col("first") + F.pmod("hash", F.col("last") - F.col("first") + 1)
+    stored = with_shards(nodes).select(own.alias("shard"), F.lit(0).alias("asks"), "ids", "vector")
+    every = F.explode(F.sequence("first", "last")).alias("shard")
+    asking = with_shards(asked).select(every, F.lit(1).alias("asks"), F.array("id").alias("ids"), "vector")
     found = (
         stored.unionByName(asking)
-        .repartition(shards, "shard")
+        .repartition(max(1, shards), "shard")
         .sortWithinPartitions("shard", "asks")
         .mapInArrow(_search_shards(neighbours, beam), "query_id long, vec_id long, score double")
     )
