@@ -174,9 +174,39 @@ def program_overlap_report(
     return report.where(F.col("total_auth_am") > 0).select("rqst_wk_dt", "claimant_cnt", "total_auth_am", "overlap_cnt")
 
 
+def concurrent_program_payments(payments: DataFrame, offset_days: int = EXTERNAL_WEEK_OFFSET_DAYS) -> DataFrame:
+    """Claimants paid by several programmes for the same week, with what lies above the largest programme's sum.
+
+    External weeks are dated ``offset_days`` later than the state's.  Payments
+    are dealt out once, by claimant and week: copies, the sums per programme and
+    the largest of them are then found where the rows are.
+    """
+    external = F.col("source_cd") == "EXT"
+    week = F.when(external, F.date_sub("rqst_wk_dt", offset_days)).otherwise(F.col("rqst_wk_dt"))
+    cond = F.col("source_cd").isin("STATE", "EXT") & (F.col("status_cd") == "PROC") & (F.col("auth_am") > 0)
+    paid = payments.where(cond).select("payment_id", "claimant_id", week.alias("week_start"), "program_id", "auth_am", external.alias("external"))
+    distinct = distinct_by_key(paid.repartition("claimant_id", "week_start"), "benefit_payments")
+    per_program = distinct.groupBy("claimant_id", "week_start", "program_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("auth_am").alias("amount"), F.max("external").alias("external")
+    )
+    weeks = per_program.groupBy("claimant_id", "week_start").agg(
+        F.count(F.lit(1)).alias("program_cnt"),
+        F.sum("payments").alias("payment_cnt"),
+        F.sum("amount").cast(MONEY_SUM).alias("total_am"),
+        (F.sum("amount") - F.max("amount")).cast(MONEY_SUM).alias("excess_am"),
+        F.max("external").alias("has_external"),
+    )
+    return weeks.where(F.col("program_cnt") > 1)
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def run_concurrent_program_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case list of claimants paid by more than one programme for the same week."""
+    return concurrent_program_payments(read_table(spark, tables_dir, "benefit_payments"))
+
+
 def run_supplement_payment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute the supplement payment report and write it as a table, newest week first."""
     report = supplement_payment_report(read_table(spark, tables_dir, "benefit_payments"))
@@ -311,3 +341,15 @@ SELECT rqst_wk_dt, CAST(count(DISTINCT claimant_id) AS BIGINT) AS claimant_cnt,
       SELECT 1 FROM e WHERE e.claimant_id = p.claimant_id AND e.rqst_wk_dt = p.rqst_wk_dt + 6)) AS BIGINT) AS overlap_cnt
 FROM p GROUP BY rqst_wk_dt HAVING sum(coalesce(auth_am, 0)) > 0
 """
+
+CONCURRENT_PROGRAM_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, claimant_id, program_id, auth_am, source_cd,
+             CASE source_cd WHEN 'EXT' THEN rqst_wk_dt - 6 ELSE rqst_wk_dt END AS week_start
+           FROM benefit_payments WHERE status_cd = 'PROC' AND auth_am > 0),
+g AS (SELECT claimant_id, week_start, program_id, sum(auth_am) AS am FROM p GROUP BY ALL)
+SELECT p.claimant_id, p.week_start, CAST(count(DISTINCT p.program_id) AS BIGINT) AS program_cnt, CAST(count(*) AS BIGINT) AS payment_cnt,
+  CAST(sum(p.auth_am) AS DECIMAL(28,2)) AS total_am,
+  CAST(sum(p.auth_am) - (SELECT max(am) FROM g WHERE g.claimant_id = p.claimant_id AND g.week_start = p.week_start) AS DECIMAL(28,2)) AS excess_am,
+  bool_or(p.source_cd = 'EXT') AS has_external
+FROM p GROUP BY p.claimant_id, p.week_start HAVING count(DISTINCT p.program_id) > 1
+"""

@@ -47,9 +47,26 @@ def latest_bars(bars: DataFrame, n: int = LATEST_N) -> DataFrame:
 
 
 def close_trend_fit(bars: DataFrame) -> DataFrame:
-    """OLS of close on bar ordinal per ticker, with r, R squared, p-value and slope standard error."""
-    points = bar_ordinals(bars, ("close",)).where(F.col("close").isNotNull())
-    return ols_fit(points, "x", "close", ["ticker"])
+    """OLS of close on bar ordinal per ticker, with r, R squared, p-value and slope standard error.
+
+    Bars without a close take no part; a ticker that has none at all keeps its row, with n = 0.
+    """
+    return ols_fit(bar_ordinals(bars, ("close",)), "x", "close", ["ticker"])
+
+
+def price_bar_gaps(bars: DataFrame) -> DataFrame:
+    """Weekdays without a bar between a ticker's first and last bar, told apart by whether any other ticker traded.
+
+    Each bar looks only at the next one, and only gaps are expanded into days.
+    A copy of a bar has the same day as its neighbour and so leaves no gap.
+    """
+    following = F.lead("day").over(Window.partitionBy("ticker").orderBy("day"))
+    gaps = bars.select("ticker", F.col("day").alias("prev_day"), following.alias("next_day")).where(F.datediff("next_day", "prev_day") > 1)
+    between = F.sequence(F.date_add("prev_day", 1), F.date_sub("next_day", 1))
+    missed = gaps.select("ticker", F.explode(between).alias("day"), "prev_day", "next_day").where(F.weekday("day") < 5)
+    # At most one row per calendar day, however many tickers there are.
+    traded = F.broadcast(bars.select("day").distinct().withColumn("kind", F.lit("missing")))
+    return missed.join(traded, "day", "left").select("ticker", "day", F.coalesce("kind", F.lit("closed")).alias("kind"), "prev_day", "next_day")
 
 
 def close_trend_line(bars: DataFrame) -> DataFrame:
@@ -171,6 +188,11 @@ def run_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_bars(_bars(spark, tables_dir))
 
 
+def run_price_bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every weekday without a bar per ticker: missing from the feed, or a day without any trading."""
+    return price_bar_gaps(read_table(spark, tables_dir, "price_bars"))
+
+
 def run_close_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``close_trend_fit`` over the raw tables in ``tables_dir``."""
     return close_trend_fit(_bars(spark, tables_dir))
@@ -237,3 +259,12 @@ s AS (SELECT *, CAST(count(*) OVER w AS HUGEINT) AS n, sum(x) OVER w AS sx, sum(
 SELECT ticker, day, CAST(x AS INTEGER) AS x, high FROM s
 WHERE (n * y - sy) * (n * sxx - sx * sx) - (n * sxy - sx * sy) * (n * x - sx) > 0
 """
+
+PRICE_BAR_GAPS_SQL = """
+WITH b AS (SELECT DISTINCT ticker, day FROM price_bars),
+n AS (SELECT ticker, day AS prev_day, lead(day) OVER (PARTITION BY ticker ORDER BY day) AS next_day FROM b),
+g AS (SELECT ticker, CAST(unnest(range(prev_day + 1, next_day, INTERVAL 1 DAY)) AS DATE) AS day, prev_day, next_day
+      FROM n WHERE next_day > prev_day + 1)
+SELECT ticker, day, CASE WHEN day IN (SELECT day FROM b) THEN 'missing' ELSE 'closed' END AS kind, prev_day, next_day
+FROM g WHERE isodow(day) <= 5
+"""

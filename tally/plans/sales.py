@@ -8,9 +8,10 @@ join's largest task holds a small fraction of a hot product's sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.operators.metrics import ratio_pct
 from tally.operators.skew import (
     DEFAULT_FACTOR,
     DEFAULT_TOP,
@@ -99,6 +100,24 @@ def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select("product_id", "sale_cnt", "pieces", revenue.cast("decimal(38,2)").alias("revenue"))
 
 
+def product_top_sellers(sales: DataFrame, products: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` sellers of every product by pieces sold, with their share of all pieces and the product's name.
+
+    Every task ranks the sellers that it holds and passes on only the best
+    ``top`` of each product, so not even the busiest product is sorted whole in
+    one task.  Ties go to the smaller ``seller_id``; products missing from
+    ``products`` have no name.
+    """
+    kept = sales.where(F.col("product_id").isNotNull() & F.col("num_pieces_sold").isNotNull())
+    distinct = distinct_by_key(kept.select("order_id", "product_id", "seller_id", "num_pieces_sold"), "product_sales")
+    sellers = distinct.groupBy("product_id", "seller_id").agg(F.sum("num_pieces_sold").alias("pieces"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("pieces"), "seller_id")
+    ranked = sellers.withColumn("seller_rank", F.row_number().over(best)).where(F.col("seller_rank") <= top)
+    totals = sellers.groupBy("product_id").agg(F.sum("pieces").alias("total"))
+    named = ranked.join(totals, "product_id").join(products.select("product_id", "product_name"), "product_id", "left")
+    return named.select("product_id", "seller_rank", "product_name", "seller_id", "pieces", ratio_pct("pieces", "total").alias("share_pct"))
+
+
 def approx_hot_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products with at least about ``share`` of all distinct sales and their estimated sales, in one pass."""
     return heavy_hitters(sales, "product_id", "order_id", share)
@@ -139,6 +158,11 @@ def run_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_revenue(read_table(spark, tables_dir, "product_sales"), read_table(spark, tables_dir, "products"))
 
 
+def run_product_top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best sellers of every product by pieces sold, with their share."""
+    return product_top_sellers(read_table(spark, tables_dir, "product_sales"), read_table(spark, tables_dir, "products"))
+
+
 def run_approx_hot_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``approx_hot_products`` over the raw tables in ``tables_dir``."""
     return approx_hot_products(read_table(spark, tables_dir, "product_sales"))
@@ -183,3 +207,14 @@ SELECT product_id, CAST(count(*) AS BIGINT) AS sale_cnt, CAST(sum(num_pieces_sol
 FROM (SELECT DISTINCT order_id, product_id, num_pieces_sold FROM product_sales WHERE product_id IS NOT NULL)
 GROUP BY product_id
 """
+
+PRODUCT_TOP_SELLERS_SQL = """
+WITH s AS (SELECT product_id, seller_id, sum(num_pieces_sold) AS pieces
+           FROM (SELECT DISTINCT order_id, product_id, seller_id, num_pieces_sold FROM product_sales)
+           WHERE product_id IS NOT NULL AND num_pieces_sold IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(pieces) OVER (PARTITION BY product_id) AS total,
+        row_number() OVER (PARTITION BY product_id ORDER BY pieces DESC, seller_id) AS seller_rank FROM s)
+SELECT r.product_id, CAST(seller_rank AS INTEGER) AS seller_rank, product_name, seller_id, CAST(pieces AS BIGINT) AS pieces,
+  CASE WHEN total <> 0 THEN CAST((20000 * pieces + total) // (2 * total) / 100.0 AS DECIMAL(20,2)) END AS share_pct
+FROM r LEFT JOIN products p ON p.product_id = r.product_id WHERE seller_rank <= 3
+"""
