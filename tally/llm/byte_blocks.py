@@ -79,13 +79,17 @@ def _byte_codes() -> np.ndarray:
 
 
 class RollingHash:
-    """Hashes of any substrings of one block, from one pass of prefix sums."""
+    """Hashes of any substrings of one block, from one pass of prefix sums.
+
+    A block holds bytes, or 64-bit codes of anything else that comes in a row, such as words.
+    """
 
     def __init__(self, data: np.ndarray):
         size = 1 << max(16, int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         self._prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_codes()[data] * powers[: len(data)], out=self._prefix[1:])
+        codes = _byte_codes()[data] if data.dtype == np.uint8 else data
+        np.cumsum(codes * powers[: len(data)], out=self._prefix[1:])
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of every substring of ``width`` bytes."""
