@@ -172,7 +172,7 @@ def repair_conversations(
     numbers = F.array_distinct(F.filter("turns.turn", lambda number: number.isNotNull()))
     # In decimals, as the span of two 64-bit numbers may not fit in one.
     span = F.array_max(numbers).cast("decimal(20,0)") - F.array_min(numbers) + 1 - F.size(numbers)
-    gaps = F.coalesce(F.least(span, F.lit(2**63 - 1)).cast("long"), F.lit(0).cast("long"))
+    gaps = F.when(F.size(numbers) > 0, F.least(span, F.lit(2**63 - 1)).cast("long")).otherwise(F.lit(0))
     counts = "gaps long, blank long, duplicate long, truncated long, illegal long, cost long"
     schema = f"conv {chats.schema['conv'].dataType.simpleString()}, {counts}, audit string, repaired array<struct<role: string, text: string>>"
     return chats.select("conv", gaps.alias("gaps"), "turns").mapInArrow(_repair, schema).withColumnRenamed("conv", conv_col)
