@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tally.llm.byte_blocks import small_batches
 
-#: The split pattern of the rank files: words, contractions, numbers, other signs, and white space.
-PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The split pattern that is published with the rank files: contractions, words, numbers, other signs, and white space.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Ids of so many pieces are kept between batches.
 REMEMBERED_PIECES = 1_000_000
