@@ -29,14 +29,14 @@ _WITHOUT_SPACES = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\
 #: token, so an inserted one doesn't shift the cuts after it.
 TOKEN_PATTERN = rf"[^\s{_WITHOUT_SPACES}]{{1,12}}|\S"
 
-_PLACE_BITS = 24  # texts of up to 16 million tokens keep their exact order
+_PLACE_BITS = 24  # the first 16 million tokens keep their exact order; those after them share the last place
 _COORDINATE_SHIFT = 63 - (COORDINATES - 1).bit_length()
 _VALUE_BITS = 25
 
 
 def _keyed(hashed: Column, place: Column) -> Column:
     """A non-negative number that sorts by hash and carries the place."""
-    return F.shiftleft(F.shiftrightunsigned(hashed, _PLACE_BITS + 1), _PLACE_BITS).bitwiseOR(place)
+    return F.shiftleft(F.shiftrightunsigned(hashed, _PLACE_BITS + 1), _PLACE_BITS).bitwiseOR(F.least(place, F.lit((1 << _PLACE_BITS) - 1)))
 
 
 def _place(kmer: Column) -> Column:
