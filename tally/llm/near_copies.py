@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 #: 25 bands of 5 coordinates miss 1 pair in 20,000 at similarity 0.8.
 BANDS = 25
 BAND_WIDTH = 5
+#: Size of the filter that tells most texts without a candidate apart before they are shuffled: 8 MB for any corpus.
+FILTER_BITS = 1 << 26
 
 
 def _sign(words: int, counted: bool):
@@ -135,10 +137,26 @@ def pairs_by_rare_shingles(listed: DataFrame, roots: DataFrame, similarity: floa
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, name: str = "digest", bits: int = FILTER_BITS) -> DataFrame:
+    """All rows whose ``name`` is in ``keys``, and few others, without a shuffle of ``rows``.
+
+    Every key sets one of ``bits`` bits, which are broadcast in pages.  Their size doesn't depend on the keys; the more
+    there are, the more other rows pass.
+    """
+    place = F.pmod(F.xxhash64(name), F.lit(bits))
+    page, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    pages = keys.select(page.alias("page"), bit.alias("bit")).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    octet = F.conv(F.hex(F.substring("bitmap", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("getbit(octet, cast(bit % 8 as int))")
+    met = rows.select("*", page.alias("page"), bit.alias("bit")).join(F.broadcast(pages), "page")
+    return met.withColumn("octet", octet).where(is_set == 1).select(*rows.columns)
+
+
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node`` and ``text``.  The nodes are written first: Spark then knows their size and need not shuffle all texts if they are few."""
+    """``node`` and ``text``.  The nodes are written first, since they are read twice."""
     spark = nodes.sparkSession
     nodes = spark.read.parquet(write_snapshot(nodes, "near_copy_candidates", checkpoint_dir(spark)))
+    texts = possibly_among(texts, nodes.select("node.digest"))
     same = (F.col("node.id") == texts["id"]) & (F.col("node.digest") == texts["digest"])
     return texts.join(nodes, same).select("node", "text").dropDuplicates(["node"])
 

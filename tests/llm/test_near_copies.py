@@ -6,12 +6,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tests.llm.helpers import one_component_each
 
 from tally.llm.byte_blocks import flat_bytes
 from tally.llm.components import components, joined_components
 from tally.llm.dart_minhash import shingles, signatures
-from tally.llm.near_copies import near_copy_classes, pairs_by_rare_shingles
+from tally.llm.near_copies import near_copy_classes, pairs_by_rare_shingles, possibly_among
 
 
 def word_sets(text: str | None) -> set[tuple[str, ...]]:
@@ -130,3 +131,10 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100)}
+
+
+def test_filter_keeps_every_candidate(spark):
+    rows = spark.range(20_000).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("digest"), "id")
+    kept = {r.id for r in possibly_among(rows, rows.where("id % 10 = 0").select("digest"), bits=1 << 18).collect()}
+    assert kept >= set(range(0, 20_000, 10)) and len(kept) < 2_400
+    assert possibly_among(rows, rows.limit(0)).count() == 0
