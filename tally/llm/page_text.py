@@ -8,10 +8,14 @@ off on that way, at every level.  The heart is taken as a whole, and so is an
 article element around it, since its author says where the article ends.  Of a
 main element only the inside is judged.
 
-Elements that say what they are, such as menus, forms, adverts or comments, are
-left out before anything is counted.  A class name or a form can also stand
-around the whole page (``has-sidebar``), so those that hold an article or most
-of the page's text are kept for the densities to judge.
+Elements that can't hold article text, such as menus, scripts or hidden parts,
+are left out while the page is read.  So are those that an author named as an
+advert, a comment and the like, unless an article or most of the page is inside.
+A name can also only sound like that (``related-work``, ``has-sidebar``); such
+parts, and forms, stay if anything in them is as dense as the way to the heart.
+
+A page is read once from start to end, by HTML's rules for tags that were never
+closed, so the time grows with its length whatever it holds.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +41,9 @@ MARKED_WORDS = frozenset(
     "navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies share sharing social related recommended promo "
     "newsletter subscribe subscription pagination widget complementary contentinfo search alert".split()
 )
-#: A marked element with fewer characters than this outside links is never taken for the frame of a page.
-LEAST_FRAME = 250
+#: Elements that may stand in the head; any other, and any text, ends it.
+IN_HEAD = frozenset("head title base link meta style script noscript template".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 COMMENT_WORDS = frozenset("comment comments disqus replies".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -58,49 +63,55 @@ ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
+# Quotes count only around a whole value.  A tag that never ends takes the rest of the page, as in a browser.
+_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|title|textarea|noscript|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_INSIDE_TAG}>.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_INSIDE_TAG})>|</?[a-zA-Z!?].*+",
     re.DOTALL | re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+PLAIN, DOUBTFUL, NAMED = range(3)
 
 
-def _is_hidden(tag: str, attributes: str, in_article: bool) -> bool:
+def _attributes(source: str) -> dict[str, str]:
+    """Attribute values by lower-case name; of repeated names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_hidden(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """Whether an element never holds article text or isn't shown."""
     if tag in LEFT_OUT or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main"):
         return False
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values)
-        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return True
-    return False
+    style = re.search(r"display\s*:\s*none", attributes.get("style", ""))
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or style is not None
 
 
-def _is_marked(tag: str, attributes: str) -> bool:
-    """Whether an element says that it holds no article text, unless it is the frame of the page."""
-    if tag == "form":
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    words: set[str] = set()
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        if name.lower() in ("class", "id", "role"):
-            words.update(word.lower() for word in _WORD.findall("".join(values)))
-    return not words.isdisjoint(COMMENT_WORDS if tag == "article" else MARKED_WORDS)
+def _mark(tag: str, attributes: dict[str, str]) -> int:
+    """Whether an element is named as a part other than the article, or may only sound so."""
+    if tag in ("html", "body", "main") or tag in HEADINGS:
+        return PLAIN
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+    words = {word.lower() for name in names for word in _WORD.findall(name)}
+    if not words.isdisjoint(COMMENT_WORDS) or (tag != "article" and any(name.lower() in MARKED_WORDS for name in names)):
+        return NAMED
+    return DOUBTFUL if tag == "form" or (tag != "article" and not words.isdisjoint(MARKED_WORDS)) else PLAIN
 
 
 class _Page:
     """The kept elements of a page in page order, and its text with the element that each part belongs to."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.texts = ["html"], [-1], []
-        self._open, self._left_out = [0], 0  # elements that are left out stand in the list of open ones as -1
-        self._names_left_out: list[str] = []
-        self._marked: set[int] = set()
+        self.tags, self.parents, self.texts, self.doubtful = ["html"], [-1], [], set()
+        self._named: set[int] = set()
+        # Of the open elements: number (-1 for one that is left out), tag, and the places of each tag.
+        self._open, self._tags, self._places, self._left_out = [0], ["html"], {"html": [0]}, 0
         end = 0
         for token in _TOKEN.finditer(source):
             self._text(source[end : token.start()])
@@ -108,92 +119,93 @@ class _Page:
             if token[3]:
                 tag = token[3].lower()
                 if token[2]:
-                    self._close({tag}, set())
+                    self._close((tag,), ())
                 else:
                     self._start(tag, token[4])
         self._text(source[end:])
-        if self._marked:
-            self._leave_out_marked()
+        if self._named:
+            self._leave_out_named()
 
-    def _leave_out_marked(self) -> None:
-        """Take out the marked elements, and all inside them, that are no frame of the page."""
+    def _leave_out_named(self) -> None:
+        """Take out the elements named as other parts, and all inside them, but for those that frame the article or the page."""
         size = len(self.tags)
-        chars, in_link, has_article, out = [0] * size, [False] * size, [False] * size, [False] * size
+        chars, in_link, articles, out = [0] * size, [False] * size, [0] * size, [False] * size
         for node in range(1, size):
             in_link[node] = self.tags[node] == "a" or in_link[self.parents[node]]
         for node, text in self.texts:
             if text and not in_link[node]:
                 chars[node] += len(text) - text.count(" ") - text.count("\n")
         for node in range(size - 1, 0, -1):
-            parent = self.parents[node]
-            chars[parent] += chars[node]
-            has_article[parent] |= has_article[node] or (self.tags[node] in ("article", "main") and node not in self._marked)
-        least = max(LEAST_FRAME, chars[0] / 2)
+            articles[node] += self.tags[node] in ("article", "main") and node not in self._named
+            chars[self.parents[node]] += chars[node]
+            articles[self.parents[node]] += articles[node]
         place, tags, parents = [0] * size, ["html"], [-1]
         for node in range(1, size):
             parent = self.parents[node]
-            out[node] = out[parent] or (node in self._marked and not has_article[node] and chars[node] < least)
+            is_frame = articles[node] > 0 or (articles[0] == 0 and chars[node] > chars[0] / 2)
+            out[node] = out[parent] or (node in self._named and not is_frame)
             if not out[node]:
                 place[node] = len(tags)
                 tags.append(self.tags[node])
                 parents.append(place[parent])
         self.texts = [(place[node], text) for node, text in self.texts if not out[node]]
+        self.doubtful = {place[node] for node in self.doubtful if not out[node]}
         self.tags, self.parents = tags, parents
 
     def _text(self, text: str) -> None:
+        if self._tags[-1] == "head" and text.strip():
+            self._close(("head",), ())
         if text and self._left_out == 0:
             self.texts.append((self._open[-1], html.unescape(text)))
 
-    def _start(self, tag: str, attributes: str) -> None:
-        if tag in ("html", "body") and tag in (self.tags[node] for node in self._open if node >= 0):
+    def _start(self, tag: str, source: str) -> None:
+        if tag not in IN_HEAD:
+            self._close(("head",), ())
+        if tag in ("html", "body") and self._places.get(tag):
             return
         if tag in ENDS:
             self._close(*ENDS[tag])
         elif tag in BLOCKS:
-            self._close({"p"}, {"td", "th", "table", "button"})
+            self._close(("p",), ("td", "th", "table", "button"))
         if tag in VOID:
             if self._left_out == 0:
                 self.texts.append((self._open[-1], "\n" if tag != "hr" else None))
                 self._add(tag)
             return
-        in_article = any(node >= 0 and self.tags[node] in ("article", "main") for node in self._open)
-        if self._left_out or _is_hidden(tag, attributes, in_article):
-            self._left_out += 1
-            self._names_left_out.append(tag)
-            self._open.append(-1)
-            return
-        node = self._add(tag)
-        if tag in BLOCKS:
-            self.texts.append((node, None))
-        if _is_marked(tag, attributes):
-            self._marked.add(node)
+        node = -1
+        if self._left_out == 0:
+            attributes = _attributes(source) if source else {}
+            if not _is_hidden(tag, attributes, bool(self._places.get("article") or self._places.get("main"))):
+                node = self._add(tag)
+                mark = _mark(tag, attributes)
+                if mark:
+                    (self._named if mark == NAMED else self.doubtful).add(node)
+                if tag in BLOCKS:
+                    self.texts.append((node, None))
+        self._left_out += node < 0
+        self._places.setdefault(tag, []).append(len(self._open))
         self._open.append(node)
+        self._tags.append(tag)
 
     def _add(self, tag: str) -> int:
         self.tags.append(tag)
         self.parents.append(self._open[-1])
         return len(self.tags) - 1
 
-    def _name(self, depth: int) -> str:
-        node = self._open[depth]
-        return self.tags[node] if node >= 0 else self._names_left_out[depth - len(self._open) + self._left_out]
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=0)
 
-    def _close(self, tags: set[str], bounds: set[str]) -> None:
+    def _close(self, tags: Iterable[str], bounds: Iterable[str]) -> None:
         """Close the innermost open element named in ``tags``, and all inside it, unless one of ``bounds`` is in between."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            name = self._name(depth)
-            if name in tags:
-                break
-            if name in bounds:
-                return
-        else:
+        depth = self._innermost(tags)
+        if not depth or self._innermost(bounds) > depth:
             return
         while len(self._open) > depth:
-            node = self._open.pop()
+            node, tag = self._open.pop(), self._tags.pop()
+            self._places[tag].pop()
             if node < 0:
                 self._left_out -= 1
-                self._names_left_out.pop()
-            elif self.tags[node] in BLOCKS:
+            elif tag in BLOCKS:
                 self.texts.append((node, None))
 
 
@@ -236,6 +248,9 @@ def _chosen(page: _Page) -> list[bool]:
     top = next((k for k, node in enumerate(path) if page.tags[node] in ("article", "main")), len(path) - 1)
     path = path[: top + 1]
     threshold = min((density[node] for node in path if page.tags[node] not in ("html", "body")), default=0.0)
+    densest = density.copy()
+    for node in range(size - 1, 0, -1):
+        densest[page.parents[node]] = max(densest[page.parents[node]], densest[node])
     judged = set() if page.tags[path[-1]] == "article" else set(path[1:])
     taken = [path[-1] == 0] * size
     for node in range(1, size):
@@ -243,6 +258,8 @@ def _chosen(page: _Page) -> list[bool]:
         taken[node] = node == path[-1] or taken[parent]
         if parent in judged and page.tags[node] in CONTAINERS:
             taken[node] = density[node] >= threshold
+        if node in page.doubtful and node not in path:
+            taken[node] = taken[node] and densest[node] >= threshold
     return taken
 
 
@@ -264,7 +281,10 @@ def main_text(source: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
-    """The columns in ``keep`` of every page, with ``text`` and ``n_chars`` (its code points)."""
+    """The columns in ``keep`` of every page, with ``text`` and ``n_chars`` (its code points).
+
+    Every row gives a row, repeated ones too; a NULL page has an empty text.  Other columns are not read.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "source"):
