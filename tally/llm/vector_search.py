@@ -22,6 +22,8 @@ SHARD_VECTORS = 4096
 NEIGHBOURS = 5
 #: Vectors that a query compares exactly in each shard; finds 99% of the true neighbours in 64 dimensions.
 SEARCH_BEAM = 160
+#: Scores equal to so many digits are ties: vectors of one direction differ in the last ones by rounding.
+TIE_DIGITS = 12
 QUERY_BLOCK = 512
 
 
@@ -49,7 +51,7 @@ def _search_shards(neighbours: int, beam: int):
         asker = batch.column("ids").flatten().to_numpy()[query]
         other = asker != vector
         query, score, vector, asker = query[other], score[other], vector[other], asker[other]
-        order = np.lexsort((vector, -score, query))
+        order = np.lexsort((vector, -score.round(TIE_DIGITS), query))
         query = query[order]
         first = np.searchsorted(query, query, side="left")
         order = order[np.arange(len(order)) - first < neighbours]
@@ -124,11 +126,11 @@ def nearest_vectors(
     asking = with_shards(asked).select(every, F.lit(1).alias("asks"), F.array("id").alias("ids"), "vector")
     found = (
         stored.unionByName(asking)
-        .repartition(max(1, shards), "shard")
+        .repartitionById(max(1, shards), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "asks")
         .mapInArrow(_search_shards(neighbours, beam), "query_id long, vec_id long, score double")
     )
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    nearest = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DIGITS)), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
