@@ -9,7 +9,7 @@ claimant and week, never by materialising the joined rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import parse_report_date
@@ -199,9 +199,36 @@ def concurrent_program_payments(payments: DataFrame, offset_days: int = EXTERNAL
     return weeks.where(F.col("program_cnt") > 1)
 
 
+def overpaid_benefit_weeks(payments: DataFrame, determinations: DataFrame) -> DataFrame:
+    """Claim weeks paid above the weekly benefit of the determination in force on the week's date.
+
+    In force is the latest active determination up to that date; of one day's the largest ``det_id``.  Paid weeks and
+    determinations are first reduced to one row per date and then put in one order per claim and programme, so a week
+    finds its determination without meeting the others.
+    """
+    keys = ["claimant_id", "claim_id", "program_id"]
+    pays = state_payments(
+        payments, (F.col("status_cd") == "PROC") & F.col("claim_id").isNotNull(), cols=("payment_id", *keys, "rqst_wk_dt", "auth_am")
+    )
+    weeks = pays.groupBy(*keys, F.col("rqst_wk_dt").alias("day")).agg(F.sum(_amount()).cast(MONEY_SUM).alias("paid_am"))
+    active = determinations.where(F.col("mon_det_status_cd") == "ACTV")
+    last_of_day = active.groupBy(*keys, F.col("det_dt").alias("day")).agg(F.max_by(F.struct("det_id", "wba_am"), "det_id").alias("det"))
+    # On the same date the determination comes first, as its row has no amount.
+    order = Window.partitionBy(*keys).orderBy("day", F.asc_nulls_first("paid_am"))
+    dated = weeks.unionByName(last_of_day, allowMissingColumns=True)
+    judged = dated.withColumn("in_force", F.last("det", ignorenulls=True).over(order)).where(F.col("paid_am") > F.col("in_force.wba_am"))
+    excess = (F.col("paid_am") - F.col("in_force.wba_am")).cast(MONEY_SUM).alias("excess_am")
+    return judged.select(*keys, F.col("day").alias("rqst_wk_dt"), "paid_am", "in_force.det_id", "in_force.wba_am", excess)
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def run_overpaid_benefit_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit list of claim weeks paid above the weekly benefit amount in force at the time."""
+    return overpaid_benefit_weeks(read_table(spark, tables_dir, "benefit_payments"), read_table(spark, tables_dir, "determinations"))
+
+
 def run_concurrent_program_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case list of claimants paid by more than one programme for the same week."""
     return concurrent_program_payments(read_table(spark, tables_dir, "benefit_payments"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators.metrics import ratio_pct
+from tally.operators.running import running_total
 from tally.operators.skew import (
     DEFAULT_FACTOR,
     DEFAULT_TOP,
@@ -118,6 +119,19 @@ def product_top_sellers(sales: DataFrame, products: DataFrame, top: int = 3) ->
     return named.select("product_id", "seller_rank", "product_name", "seller_id", "pieces", ratio_pct("pieces", "total").alias("share_pct"))
 
 
+def product_revenue_classes(revenue: DataFrame) -> DataFrame:
+    """Products ranked by revenue, with the running total and an A, B or C class by the share that better ones bring.
+
+    A products start below 80% of all revenue, B products below 95%; products without revenue above zero are left out.
+    ``revenue`` is the result of ``product_revenue``.
+    """
+    earning = revenue.where(F.col("revenue") > 0).select("product_id", "revenue")
+    ranked = running_total(earning, "revenue", [F.desc("revenue"), F.asc("product_id")], "revenue_rank", "running_revenue", "total")
+    before = F.col("running_revenue") - F.col("revenue")
+    grade = F.when(before * 5 < F.col("total") * 4, F.lit("A")).when(before * 20 < F.col("total") * 19, F.lit("B")).otherwise(F.lit("C"))
+    return ranked.select("product_id", "revenue", "revenue_rank", "running_revenue", grade.alias("revenue_class"))
+
+
 def approx_hot_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products with at least about ``share`` of all distinct sales and their estimated sales, in one pass."""
     return heavy_hitters(sales, "product_id", "order_id", share)
@@ -158,6 +172,11 @@ def run_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_revenue(read_table(spark, tables_dir, "product_sales"), read_table(spark, tables_dir, "products"))
 
 
+def run_product_revenue_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All products by revenue, classed by the share of total revenue that higher-ranked ones bring."""
+    return product_revenue_classes(run_product_revenue(spark, tables_dir))
+
+
 def run_product_top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best sellers of every product by pieces sold, with their share."""
     return product_top_sellers(read_table(spark, tables_dir, "product_sales"), read_table(spark, tables_dir, "products"))

@@ -6,6 +6,7 @@ never changes them.  ``build_session`` exists for command-line use and tests.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -39,7 +40,9 @@ def build_session(
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether executors run inside the driver's process and so share its folders."""
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -64,10 +67,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Base folder for written report tables: ``tally.output.dir``, else the SQL warehouse folder."""
+    """Base folder for written report tables: ``tally.output.dir``, else the SQL warehouse folder.
+
+    On a cluster one of them must be set, since the warehouse is otherwise a
+    folder of the driver's machine that executors can't reach.
+    """
     base = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
+        if not _is_local(spark) and base.removeprefix("file:").rstrip("/") == os.path.abspath("spark-warehouse"):
+            raise RuntimeError(f"set {OUTPUT_DIR_KEY} or spark.sql.warehouse.dir to a folder every executor can reach")
     return base.rstrip("/")
 
 

@@ -1,8 +1,9 @@
-"""Payment waits, certification spells, concurrent payments, top sellers, missing bars and export outliers
+"""Case lists and rankings: payment waits, spells, overpaid weeks, top sellers, missing bars, outliers and paged messages
 against plain-Python versions over whole tables, and their rules on rows made up for the tests."""
 
 from __future__ import annotations
 
+import json
 import math
 import statistics
 from collections import defaultdict
@@ -11,7 +12,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tally.plans import certifications, exports, first_payments, payments, prices, sales
+from tally.plans import certifications, exports, first_payments, payments, prices, printed, sales
+from tally.plans.claims import weekly_claims_report
 from tally.sources.tables import SCHEMAS, read_table
 from tests.conftest import assert_same_rows, duck
 
@@ -220,3 +222,54 @@ def test_no_score_for_few_points_or_a_perfect_fit(spark):
         found[r.year].append((r.expected is None, r.score is None, r.is_outlier))
     assert found[1] == [(False, True, None)] * 4 and found[2] == [(False, True, None)] * 2 and found[3] == [(True, True, None)]
     assert found[4] == [(False, False, False)] * 9 + [(False, False, True)]
+
+
+def test_overpaid_benefit_weeks(spark, tables_dir):
+    paid, found = defaultdict(Decimal), defaultdict(list)
+    for p in rows_of(spark, tables_dir, "benefit_payments", ["payment_id"]):
+        if p.source_cd == "STATE" and p.status_cd == "PROC" and p.claim_id is not None:
+            paid[p.claimant_id, p.claim_id, p.program_id, p.rqst_wk_dt] += p.auth_am or 0
+    for d in read_table(spark, tables_dir, "determinations").collect():
+        if d.mon_det_status_cd == "ACTV":
+            found[d.claimant_id, d.claim_id, d.program_id].append((d.det_dt, d.det_id, d.wba_am))
+    want = set()
+    for (*keys, day), amount in paid.items():
+        _, det_id, benefit = max((d for d in found[tuple(keys)] if d[0] <= day), key=lambda d: d[:2], default=(None, None, None))
+        if benefit is not None and amount > benefit:
+            want.add((*keys, day, amount, det_id, benefit, amount - benefit))
+    assert want and rows(payments.run_overpaid_benefit_weeks(spark, tables_dir)) == want
+
+
+def test_product_revenue_classes(spark, tables_dir):
+    earned = [(r.product_id, r.revenue) for r in sales.run_product_revenue(spark, tables_dir).collect() if (r.revenue or 0) > 0]
+    total, running, want = sum(r for _, r in earned), Decimal(0), set()
+    for rank, (product, revenue) in enumerate(sorted(earned, key=lambda e: (-e[1], e[0].encode())), start=1):
+        grade = "A" if running < total * Decimal("0.8") else "B" if running < total * Decimal("0.95") else "C"
+        running += revenue
+        want.add((product, revenue, rank, running, grade))
+    assert rows(sales.run_product_revenue_classes(spark, tables_dir)) == want
+    assert sales.product_revenue_classes(spark.createDataFrame([], "product_id string, revenue decimal(38,2)")).count() == 0
+
+
+def test_outbox_pages(spark, tables_dir):
+    arrows = printed.weekly_claims_report_text(weekly_claims_report(read_table(spark, tables_dir, "claim_records")), arrows=True)
+    reports = [arrows, *(run(spark, tables_dir) for run in (
+        printed.run_daily_verification_report_text, printed.run_supplement_payment_report_text, printed.run_program_overlap_report_text))]
+    lines = [["|" + "\t|".join(v or "" for v in r[1:]) + "|" for r in sorted(report.collect())] for report in reports]
+    got = printed.run_claims_stats_outbox_pages(spark, tables_dir).collect()
+    assert [r.message_no for r in got] == list(range(1, len(got) + 1))
+    for title, own in zip(("### #Claim-Stats", "### #SSA-Stats", "### #FPUC-Stats", "### #PEUC-Stats"), lines, strict=True):
+        pages = [r for r in got if r.title == title]
+        assert [(r.page_no, r.page_cnt) for r in pages] == [(k, max(1, -(-len(own) // 40))) for k in range(1, len(pages) + 1)]
+        for r in pages:
+            part = own[(r.page_no - 1) * 40 : r.page_no * 40]
+            assert (r.lines, r.line_cnt) == ("\n".join(part), len(part))
+            assert json.loads(r.payload) == {"text": "\n".join([r.head, *part])}
+
+
+def test_report_without_rows_has_one_page(spark):
+    empty = spark.createDataFrame([], "row_no int, A string")
+    one = spark.createDataFrame([(1, None)], "row_no int, A string")
+    pages = printed.claims_stats_pages(empty, one, empty, empty).orderBy("message_no").collect()
+    assert [(r.page_no, r.page_cnt, r.line_cnt, r.lines) for r in pages] == [(1, 1, 0, ""), (1, 1, 1, "||"), (1, 1, 0, ""), (1, 1, 0, "")]
+    assert json.loads(pages[0].payload)["text"] == pages[0].head
