@@ -16,10 +16,11 @@ How the corpus is spread over the cluster:
   of a shared passage.  One copy of each such context goes to the anchor's
   block, where its suffixes are sorted (see ``suffix_blocks``).
 * A passage in very many documents has other text around it in each, so the
-  anchors at its ends have more contexts than fit one block.  The windows of
-  such a crowded anchor are dealt by what they hold: first in parts of
-  ``PART`` neighbours, keyed by the bytes that all of them cover, and then one
-  by one where parts with equal keys differ.
+  anchors at its ends have more contexts than fit one block.  The contexts of
+  such a crowded anchor are divided into parts of ``PART`` neighbouring windows.
+  The bytes that all windows of a part cover are its new anchor, and the parts
+  of an anchor are sorted like other contexts.  Only where such an anchor is
+  crowded again, windows are dealt one by one.
 
 Copies are merged before they are shuffled, so a passage that a third of all
 documents share sends one context from each task.
@@ -44,6 +45,7 @@ BLOCK_TEXT = 1 << 21
 #: An anchor with more different contexts than this is crowded.
 CROWD = 5_000
 PART = 16
+BLOCK_COLUMNS = ["anchor", "id", "digest", "first", "windows", "context_bytes"]
 
 _PLACE_BITS = np.uint64(20)
 _LONGEST_PIECE = 1 << 19
@@ -111,38 +113,36 @@ def _find_runs(width: int):
     return find
 
 
-def _find_parts(width: int, crowded: np.ndarray):
-    """The windows of crowded anchors in parts, each with the hash of every window."""
+def _divide(width: int):
+    """Contexts of crowded anchors in parts of ``PART`` windows.  The anchor of a part is what all its windows cover."""
     gram = min(GRAM, width)
 
     def parts_of(context: np.ndarray, anchor: int) -> tuple[np.ndarray, ...]:
         rolling = RollingHash(context)
-        hashes = rolling.windows(width).view(np.int64)
+        windows = len(context) - width + 1
         place = int(np.argmax(rolling.windows(gram).view(np.int64) == anchor))
         # Parts are counted from the anchor, so equal windows are in equal parts whatever their contexts are.
-        part = (place - np.arange(len(hashes))) // PART
+        part = (place - np.arange(windows)) // PART
         first = np.flatnonzero(np.append(True, np.diff(part) != 0))
-        end = np.append(first[1:], len(hashes))
+        end = np.append(first[1:], windows)
         core = place - part[first] * PART
-        return first, end - first, rolling.spans(core, core + width - PART + 1), rolling.spans(first, end + width - 1), hashes
+        return first, end - first, rolling.spans(core, core + width - PART + 1), rolling.spans(first, end + width - 1)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            data, bounds = flat_bytes(batch.column("text"))
-            row, first, windows, _, anchor, _ = window_runs(data, bounds, width)
-            runs = np.flatnonzero(np.isin(anchor, crowded))
-            if not len(runs):
-                continue
-            at = bounds[row[runs]] + first[runs]
-            found = [parts_of(data[a : a + n + width - 1], key) for a, n, key in zip(at, windows[runs], anchor[runs], strict=True)]
-            starts, sizes, cores, contexts, hashes = (np.concatenate(part).view(np.int64) for part in zip(*found, strict=True))
-            run = np.repeat(runs, [len(part[0]) for part in found])
-            keys = [batch.column(name).take(pa.array(row[run])) for name in ("id", "digest")]
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(hashes))
-            columns = [*keys, *map(pa.array, (first[run] + starts, sizes, np.ones(len(run), np.int64), cores, contexts)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "first", "windows", "repeats", "anchor", "context", "hashes"])
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "context_bytes"):
+            data, bounds = flat_bytes(batch.column("context_bytes"))
+            anchors = np.asarray(batch.column("anchor"))
+            found = [parts_of(data[a:b], key) for a, b, key in zip(bounds[:-1], bounds[1:], anchors, strict=True)]
+            starts, sizes, cores, contexts = (np.concatenate(part).view(np.int64) for part in zip(*found, strict=True))
+            row = np.repeat(np.arange(batch.num_rows), [len(part[0]) for part in found])
+            keys = [batch.column(name).take(pa.array(row)) for name in ("id", "digest")]
+            at = bounds[row] + starts
+            held = pa.array([data[a:b].tobytes() for a, b in zip(at, at + sizes + width - 1, strict=True)], pa.binary())
+            columns = [np.asarray(batch.column("first"))[row] + starts, sizes, np.ones(len(row), np.int64), cores, contexts]
+            names = ["id", "digest", "first", "windows", "repeats", "anchor", "context", "context_bytes"]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns), held], names)
 
-    return find
+    return divide
 
 
 def _sort_blocks(width: int):
@@ -195,19 +195,33 @@ def _settle(runs: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame, DataF
     return runs, whole, contexts.where("mixed")
 
 
-def _crowded_ranges(texts: DataFrame, width: int, crowded: np.ndarray) -> DataFrame:
-    """``repeated_ranges`` for the windows of crowded anchors."""
-    id_type = texts.schema["id"].dataType.simpleString()
-    parts = texts.mapInArrow(
-        _find_parts(width, crowded),
-        f"id {id_type}, digest smallint, first long, windows long, repeats long, anchor long, context long, hashes array<long>",
+def _crowded(runs: DataFrame) -> DataFrame:
+    """Each ``anchor`` that has more than ``CROWD`` different contexts."""
+    different = runs.where("common and mixed").select("anchor", "context").distinct()
+    return different.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
+
+
+def _divided(contexts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Ranges that are repeated as a whole among the contexts of crowded anchors, and smaller contexts left to sort."""
+    id_type = contexts.schema["id"].dataType.simpleString()
+    parts, whole, rivals = _settle(
+        contexts.mapInArrow(
+            _divide(width),
+            f"id {id_type}, digest smallint, first long, windows long, repeats long, anchor long, context long, context_bytes binary",
+        ),
+        "context_bytes",
     )
-    _, whole, rivals = _settle(parts, "hashes")
-    windows = rivals.select("id", "digest", "first", F.posexplode("hashes").alias("place", "anchor")).select(
-        "id", "digest", (F.col("first") + F.col("place")).alias("first"), F.lit(1).cast("long").alias("windows"),
-        F.lit(1).cast("long").alias("repeats"), "anchor", F.col("anchor").alias("context"),
+    crowded = _crowded(parts)
+    # What is still crowded differs within a few bytes of the passage's end: there, a window is a key of its own.
+    place = F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)).alias("place")
+    windows = rivals.join(crowded, "anchor", "left_semi").select("id", "digest", "first", "context_bytes", place)
+    key = F.xxhash64(F.substring("context_bytes", F.col("place") + 1, F.lit(width)))
+    one = F.lit(1).cast("long")
+    single = windows.select(
+        "id", "digest", (F.col("first") + F.col("place")).alias("first"), one.alias("windows"), one.alias("repeats"),
+        key.alias("anchor"), key.alias("context"),
     )
-    return whole.unionByName(_settle(windows)[1])
+    return whole.unionByName(_settle(single)[1]), rivals.join(crowded, "anchor", "left_anti").select(*BLOCK_COLUMNS)
 
 
 def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -222,18 +236,19 @@ def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
             _find_runs(width), f"id {id_type}, digest smallint, first long, windows long, repeats long, anchor long, context long"
         )
     )
-    different = runs.where("common and mixed").select("anchor", "context").distinct()
-    crowded = different.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
-    keys = np.sort(crowded.toArrow()["anchor"].to_numpy())
-    if len(keys):
-        whole = whole.unionByName(_crowded_ranges(texts, width, keys))
-        known = texts.sparkSession.createDataFrame(pa.table({"anchor": keys}))
-        rivals = rivals.join(F.broadcast(known), "anchor", "left_anti")
-    # Texts are dealt by id alone, as they are once more when they are cut; so they are shuffled only once.
-    same_text = F.col("r.digest") - F.col("t.digest") == 0
-    placed = rivals.alias("r").join(texts.alias("t"), (F.col("r.id") == F.col("t.id")) & same_text)
-    cut = F.expr(f"substring(t.text, cast(r.first + 1 as int), cast(r.windows + {width - 1} as int))")
-    blocks = placed.select("r.anchor", "r.id", "r.digest", "r.first", "r.windows", cut.alias("context_bytes"))
+
+    def with_bytes(rivals: DataFrame) -> DataFrame:
+        # Texts are dealt by id alone, as they are once more when they are cut; so they are shuffled only once.
+        same_text = F.col("r.digest") - F.col("t.digest") == 0
+        placed = rivals.alias("r").join(texts.alias("t"), (F.col("r.id") == F.col("t.id")) & same_text)
+        cut = F.expr(f"substring(t.text, cast(r.first + 1 as int), cast(r.windows + {width - 1} as int))")
+        return placed.select("r.anchor", "r.id", "r.digest", "r.first", "r.windows", cut.alias("context_bytes"))
+
+    crowded = _crowded(runs).checkpoint()
+    blocks = with_bytes(rivals.join(crowded, "anchor", "left_anti"))
+    if not crowded.isEmpty():
+        repeated, smaller = _divided(with_bytes(rivals.join(crowded, "anchor", "left_semi")), width)
+        whole, blocks = whole.unionByName(repeated), blocks.unionByName(smaller)
     edges = (
         blocks.repartition("anchor")
         .sortWithinPartitions("anchor")
