@@ -106,7 +106,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     return LanguageModel(languages, np.log(seen / seen.sum(axis=0)).astype(np.float32), np.zeros(len(languages)))
 
 
-def _score(model: LanguageModel):
+def _score(model: LanguageModel, keep_text: bool):
+    carried = 0 if keep_text else 1
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 0):
             texts = [text or "" for text in batch.column(0).to_pylist()]
@@ -120,21 +122,24 @@ def _score(model: LanguageModel):
             likeness = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             known = (letters > 0) & bool(model.languages)
             names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, known, strict=True)]
-            columns = [*batch.columns[1:], pa.array(names), pa.array(np.where(known, likeness, 0.0))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "lang_pred", "score"])
+            columns = [*batch.columns[carried:], pa.array(names), pa.array(np.where(known, likeness, 0.0))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[carried:], "lang_pred", "score"])
 
     return score
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: dict[str, Column] | None = None) -> DataFrame:
+def identify(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: dict[str, Column] | None = None, keep_text: bool = False
+) -> DataFrame:
     """``lang_pred`` and ``score`` (0 to 1, how sure) for every row, after the columns in ``keep``.
 
     A text that is NULL or has no letter is ``und`` with score 0, and so is every text if the model has no language.
-    ``keep`` names the columns to carry along, none of which the prediction reads.
+    ``keep`` names the columns to carry along, none of which the prediction reads.  With ``keep_text`` the text comes
+    before them under its own name, so it is sent to the scoring process only once.
     """
-    kept = docs.select(F.col(text_col).alias("text to score"), *(column.alias(name) for name, column in (keep or {}).items()))
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema[1:])
-    return kept.mapInArrow(_score(model), f"{fields}lang_pred string, score double")
+    kept = docs.select(F.col(text_col).alias(text_col if keep_text else "text to score"), *(column.alias(name) for name, column in (keep or {}).items()))
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema[0 if keep_text else 1 :])
+    return kept.mapInArrow(_score(model, keep_text), f"{fields}lang_pred string, score double")
 
 
 def held_out(id_column: Column | str) -> Column:
