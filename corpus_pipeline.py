@@ -32,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model, keep={name: F.col(name) for name in docs.columns}).where(F.col("lang_pred") != UNKNOWN)
+    others = {name: F.col(name) for name in docs.columns if name != "text"}
+    found = identify(docs, model, keep=others, keep_text=True).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
