@@ -24,7 +24,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8, app="tally-tests")
+    warehouse = os.path.join(tempfile.mkdtemp(prefix="tally-test-home-"), "spark-warehouse")
+    session = build_session(master="local[4]", shuffle_partitions=8, app="tally-tests", conf={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     # Print pushed filters in full so plan tests can read them.
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
@@ -34,6 +35,40 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session as on a cluster that names no output folder: the warehouse lies where the application was started."""
+    given = spark.conf.get("tally.output.dir")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.chdir(os.path.dirname(warehouse_of(spark)))
+    spark.conf.unset("tally.output.dir")
+    yield spark
+    spark.conf.set("tally.output.dir", given)
+
+
+def warehouse_of(spark) -> str:
+    folder = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    return folder
+
+
+def files_in(folder: str) -> set[str]:
+    return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names}
+
+
+@pytest.fixture(scope="session")
+def one_row_tables(spark, tmp_path_factory) -> str:
+    """A folder of raw tables with one made-up row each."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    noon = dt.datetime(2021, 1, 12, 12)
+    export = b'WEEK,INITIAL,INIT_PCT,REOPENED,REOP_PCT,CONTINUED,CONT_PCT\n"1: {01/03 - 01/09}","40","1.00%","28","1.00%","42","1.00%"\n'
+    values = {"bigint": 1, "int": 1, "string": "primary", "binary": export, "double": 1.5, "date": noon.date(), "timestamp_ntz": noon}
+    for name, schema in SCHEMAS.items():
+        row = tuple(values.get(f.dataType.simpleString(), decimal.Decimal(1)) for f in schema)
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
