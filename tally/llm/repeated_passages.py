@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.byte_blocks import RollingHash, flat_bytes, row_blocks, small_batches
+from tally.llm.near_copies import possibly_among
 from tally.llm.suffix_blocks import SuffixBlock
 from tally.session import checkpoint_dir
 
@@ -237,7 +238,7 @@ def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
         )
     )
 
-    def with_bytes(rivals: DataFrame) -> DataFrame:
+    def with_bytes(rivals: DataFrame, texts: DataFrame) -> DataFrame:
         # Texts are dealt by id alone, as they are once more when they are cut; so they are shuffled only once.
         same_text = F.col("r.digest") - F.col("t.digest") == 0
         placed = rivals.alias("r").join(texts.alias("t"), (F.col("r.id") == F.col("t.id")) & same_text)
@@ -245,9 +246,11 @@ def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
         return placed.select("r.anchor", "r.id", "r.digest", "r.first", "r.windows", cut.alias("context_bytes"))
 
     crowded = _crowded(runs).checkpoint()
-    blocks = with_bytes(rivals.join(crowded, "anchor", "left_anti"))
+    blocks = with_bytes(rivals.join(crowded, "anchor", "left_anti"), texts)
     if not crowded.isEmpty():
-        repeated, smaller = _divided(with_bytes(rivals.join(crowded, "anchor", "left_semi")), width)
+        # These contexts are read before the others, so only the texts that hold them are shuffled for it.
+        many = rivals.join(crowded, "anchor", "left_semi").checkpoint()
+        repeated, smaller = _divided(with_bytes(many, possibly_among(texts, many, "id")), width)
         whole, blocks = whole.unionByName(repeated), blocks.unionByName(smaller)
     edges = (
         blocks.repartition("anchor")
@@ -307,7 +310,8 @@ def cut_repeated_passages(
     Other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    texts = docs.select(F.col(id_col).alias("id"), (F.xxhash64(text) % 32768).cast("smallint").alias("digest"), text.alias("text"))
+    # A shift is never NULL, unlike a remainder, so both joins read the texts without a filter of their own and share one shuffle.
+    texts = docs.select(F.col(id_col).alias("id"), F.shiftright(F.xxhash64(text), 48).cast("smallint").alias("digest"), text.alias("text"))
     known = texts.where(F.col("id").isNotNull())
     ranges = repeated_ranges(known, width).groupBy("id").agg(F.collect_list(F.struct("digest", "first", "windows")).alias("ranges"))
     none = F.expr("cast(array() as array<struct<digest:smallint,first:bigint,windows:bigint>>)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -80,6 +81,19 @@ def test_passage_with_many_surroundings_is_split(spark, monkeypatch, width):
     assert got == dict(enumerate(brute_force(texts, width)))
 
 
+def test_texts_are_shuffled_once(spark, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(200))), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = cut_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
+        cut.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"ReusedExchange \[id#\d+L, digest#\d+, text#\d+\]", cut._jdf.queryExecution().executedPlan().toString())
+
+
 def test_whole_characters_stay_valid(spark):
     shared = "é" * 150
     docs = spark.createDataFrame([(1, "a" + shared + "ü"), (2, "bö" + shared), (3, shared[:99])], "doc_id long, text string")
