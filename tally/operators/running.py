product_top_sellers: deal out the sales of most products only once

Symptom: product_top_sellers shuffled every sale to remove copies, then its sums per seller twice more for ranks and totals, so it moved more data than it read.
Evidence: Over 0.05 GB it wrote 54 MB and read 68 MB of shuffle data: 30 MB to remove copies, 14 MB of sums read by two stages, 10 MB for ranks, totals and names.
Fix: Sales of products below 0.2% of all sales are dealt out by product once; copies, sums and the best sellers are found there by sorting. Busier products, found by a count of bounded size, stay spread by order and seller as before, and only their totals, one row each, are broadcast. Sales are scanned three times instead of once.
Effect: at 1 GB of input CPU 282 -> 318 s, shuffle 0.59 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.29 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 189 MB; at 6 GB of input CPU 764 -> 747 s, shuffle 3.75 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.71 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 604 -> 587 MB; with hot keys, at 1 GB of input CPU 308 -> 279 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 189 MB.

@@ -29,3 +29,14 @@ def running_total(df: DataFrame, value: str, order: list[Column], rank: str, run
     return own.join(offsets, "_range").select(
         *df.columns, (F.col("_rows_before") + F.col("_place")).cast("bigint").alias(rank), (F.col("_sum_before") + F.col("_own")).cast(kind).alias(running), total
     )
+
+
+def sum_sorted(df: DataFrame, keys: list[str], order: str, value: Column, name: str) -> DataFrame:
+    """The sum of ``value`` per ``keys``, for rows that already lie together and sorted by ``keys`` and ``order``.
+
+    Gives what ``groupBy`` gives, but reads each group in passing and builds no hash table of all groups.
+    """
+    group = Window.partitionBy(*keys).orderBy(order)
+    total = F.sum(value).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    summed = df.select(*keys, total.alias(name), F.row_number().over(group).alias("row number"))
+    return summed.where(F.col("row number") == 1).drop("row number")

@@ -116,3 +116,17 @@ def heavy_hitters(df: DataFrame, key: str, distinct_on: str, share: float = 0.01
     est = sketches.select(key, F.hll_sketch_estimate("sk").cast("double").alias("est_cnt")).checkpoint()
     total = est.agg(F.sum("est_cnt")).scalar()
     return est.where(F.col("est_cnt") >= F.lit(0.75 * share) * total)
+
+
+def frequent_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys holding at least ``share`` of the rows with a key, brought to the driver: at most ``2 / share`` values.
+
+    Meant for choosing how rows are dealt out, not for results: a key a little
+    below ``share`` may be among them, as counts are estimated.  Every task
+    counts a bounded number of keys, so what is merged does not grow with the
+    number of keys or rows.
+    """
+    most = round(2 / share)
+    counted = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(2 * most))
+    found, total = df.where(F.col(key).isNotNull()).agg(counted, F.count(F.lit(1))).first()
+    return [item for item, count in found if count >= share * total]

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators.metrics import ratio_pct
-from tally.operators.running import running_total
+from tally.operators.running import running_total, sum_sorted
 from tally.operators.skew import (
     DEFAULT_FACTOR,
     DEFAULT_TOP,
     collect_hot_set,
+    frequent_keys,
     heavy_hitters,
     hot_keys,
     replicate_hot_keys,
@@ -104,18 +105,31 @@ def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
 def product_top_sellers(sales: DataFrame, products: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` sellers of every product by pieces sold, with their share of all pieces and the product's name.
 
-    Every task ranks the sellers that it holds and passes on only the best
-    ``top`` of each product, so not even the busiest product is sorted whole in
-    one task.  Ties go to the smaller ``seller_id``; products missing from
+    Sales of most products are dealt out once, by product: copies, sums and
+    ranks are then found where the rows are.  Sales of the busiest products
+    stay spread by order and then by seller, and every task passes on only the
+    best ``top`` of each, so no task gets all sales or sellers of such a
+    product.  Ties go to the smaller ``seller_id``; products missing from
     ``products`` have no name.
     """
     kept = sales.where(F.col("product_id").isNotNull() & F.col("num_pieces_sold").isNotNull())
-    distinct = distinct_by_key(kept.select("order_id", "product_id", "seller_id", "num_pieces_sold"), "product_sales")
-    sellers = distinct.groupBy("product_id", "seller_id").agg(F.sum("num_pieces_sold").alias("pieces"))
+    kept = kept.select("product_id", "seller_id", "order_id", "num_pieces_sold")
+    busy = F.col("product_id").isin(frequent_keys(kept, "product_id", BUSY_SHARE))
     best = Window.partitionBy("product_id").orderBy(F.desc("pieces"), "seller_id")
-    ranked = sellers.withColumn("seller_rank", F.row_number().over(best)).where(F.col("seller_rank") <= top)
-    totals = sellers.groupBy("product_id").agg(F.sum("pieces").alias("total"))
-    named = ranked.join(totals, "product_id").join(products.select("product_id", "product_name"), "product_id", "left")
+    rank = F.row_number().over(best).alias("seller_rank")
+
+    others = distinct_by_key(kept.where(~busy), "product_sales", together=["product_id"])
+    others = sum_sorted(others, ["product_id", "seller_id"], "order_id", F.col("num_pieces_sold"), "pieces")
+    total = F.sum("pieces").over(best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total")
+    best_others = others.select("*", total, rank).where(F.col("seller_rank") <= top).drop("seller_rank")
+
+    busiest = distinct_by_key(kept.where(busy), "product_sales").groupBy("product_id", "seller_id").agg(F.sum("num_pieces_sold").alias("pieces"))
+    # One row per busy product, of which there are at most 2 / BUSY_SHARE however many sales there are.
+    totals = F.broadcast(busiest.groupBy("product_id").agg(F.sum("pieces").alias("total")))
+
+    sellers = best_others.unionByName(busiest.join(totals, "product_id"))
+    ranked = sellers.select("*", rank).where(F.col("seller_rank") <= top)
+    named = ranked.join(products.select("product_id", "product_name"), "product_id", "left")
     return named.select("product_id", "seller_rank", "product_name", "seller_id", "pieces", ratio_pct("pieces", "total").alias("share_pct"))
 
 

@@ -6,7 +6,8 @@ deliveries and lets Parquet prune columns and push filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _S, _D, _TS, _DT, _B, _DBL = (
@@ -100,7 +101,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def distinct_by_key(df: DataFrame, name: str) -> DataFrame:
+def distinct_by_key(df: DataFrame, name: str, together: list[str] | None = None) -> DataFrame:
     """Drop extract copies: rows equal in the table's key columns are whole-row copies, so keep one.
 
     Because copies are identical, removing duplicate rows of any projection
@@ -109,11 +110,20 @@ def distinct_by_key(df: DataFrame, name: str) -> DataFrame:
     are carried, where a per-key ``first()`` would fall back to sorting.
     Select the needed columns and filter *before* calling this, so the shuffle
     moves as little data as possible.
+
+    With ``together``, rows are dealt out by these columns alone and sorted by
+    them and then by the others, so sums and ranks within them need no further
+    shuffle.  No value of ``together`` should hold many rows, as all of them go
+    to one task.
     """
     missing = [k for k in KEY_COLUMNS[name] if k not in df.columns]
     if missing:
         raise ValueError(f"copy removal needs the key columns {missing}")
-    return df.distinct()
+    if not together:
+        return df.distinct()
+    copies = Window.partitionBy(*together, *(c for c in df.columns if c not in together)).orderBy(*KEY_COLUMNS[name])
+    numbered = df.repartition(*together).withColumn("copy number", F.row_number().over(copies))
+    return numbered.where(F.col("copy number") == 1).drop("copy number")
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:

@@ -168,6 +168,27 @@ def test_product_top_sellers(spark, tables_dir):
     assert "WindowGroupLimit" in got._jdf.queryExecution().executedPlan().toString()
 
 
+def test_top_sellers_of_busy_and_other_products(spark):
+    # Made-up sales: one product has about a fifth of them, 800 others too few each to be spread; every seventh row comes twice.
+    made = [{"order_id": i, "product_id": "busy" if i % 5 == 0 else f"P{i % 801}", "seller_id": i * i % 11 or None, "num_pieces_sold": i % 13} for i in range(8000)]
+    made += [{**s, "product_id": None} for s in made[:9]] + [{**s, "num_pieces_sold": None} for s in made[:9]] + made[::7]
+    # A repeated order id with another seller is a sale of its own.
+    made += [{**made[0], "seller_id": 99, "num_pieces_sold": 5}, {**made[1], "seller_id": 99, "num_pieces_sold": 5}]
+    pieces = defaultdict(lambda: defaultdict(int))
+    for order, product, seller, sold in {tuple(s.values()) for s in made}:
+        if product is not None and sold is not None:
+            pieces[product][seller] += sold
+    want = set()
+    for product, sellers in pieces.items():
+        best = sorted(sellers.items(), key=lambda kv: (-kv[1], kv[0] or 0))[:3]
+        want |= {(product, n, None, seller, sold, share(sold, sum(sellers.values()))) for n, (seller, sold) in enumerate(best, start=1)}
+    got = sales.product_top_sellers(table(spark, "product_sales", made), table(spark, "products", []))
+    # Sales of the other products are dealt out by product, once.
+    assert got._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert rows(got) == want
+    assert sales.product_top_sellers(table(spark, "product_sales", []), table(spark, "products", [])).count() == 0
+
+
 def test_price_bar_gaps(spark, tables_dir):
     days = defaultdict(set)
     for b in read_table(spark, tables_dir, "price_bars").collect():

@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tally.operators.skew import frequent_keys
 from tally.plans import sales
-from tally.sources.tables import read_table
+from tally.sources.tables import distinct_by_key, read_table
 
 
 def _small(spark):
@@ -108,3 +109,18 @@ def test_external_week_matches_both_join_ways(spark, odd_dir, join_way):
     got = payments.external_week_matches(read_table(spark, odd_dir, "benefit_payments"))
     want = duckdb.sql(payments.EXTERNAL_WEEK_MATCHES_SQL.replace("benefit_payments", f"read_parquet('{odd_dir}/benefit_payments.parquet')")).fetchall()
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+def test_frequent_keys(spark):
+    # Made-up keys: "hot" has a fifth of the rows, 2,000 others have a few each.
+    keys = spark.range(50_000).select(F.when(F.col("id") % 5 == 0, "hot").when(F.col("id") % 5 == 1, None).otherwise((F.col("id") % 2003).cast("string")).alias("key"))
+    assert frequent_keys(keys, "key", 0.01) == ["hot"]
+    assert frequent_keys(keys.where("key IS NULL"), "key", 0.01) == []
+
+
+def test_copies_are_removed_alike_however_rows_are_dealt_out(spark, odd_dir):
+    sold = read_table(spark, odd_dir, "product_sales").select("order_id", "product_id", "seller_id", "num_pieces_sold")
+    sold = sold.union(sold.where("order_id % 3 = 0")).union(sold.limit(5).withColumn("seller_id", F.lit(None).cast("bigint")))
+    by_product = distinct_by_key(sold, "product_sales", together=["product_id"])
+    assert sorted(map(str, by_product.collect())) == sorted(map(str, distinct_by_key(sold, "product_sales").collect()))
+    assert by_product.columns == sold.columns
