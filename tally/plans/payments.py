overpaid_benefit_weeks: deal out payments by claim week, so copies and sums share one shuffle

Symptom: overpaid_benefit_weeks shuffled every payment to remove copies, again to sum each claim week, and the weeks once more to find the determination in force.
Evidence: Over 0.02 GB it wrote and read 51 MB of shuffle data: 17 MB to remove copies, 16 MB for the sums, 16 MB for the weeks in order and 2 MB of determinations.
Fix: Payments are dealt out by claim week and sorted there; copies are dropped and amounts summed in passing. A claim with very many payments is still spread over its weeks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 227 -> 191 s, shuffle 0.53 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 536 -> 448 s, shuffle 3.26 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 200 -> 210 s, shuffle 0.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import parse_report_date
 from tally.operators.metrics import conditional_count, pct_change
+from tally.operators.running import sum_sorted
 from tally.plans.claims import EXTENDED_PROGRAM, active_determination_keys
 from tally.sources.sinks import write_report
 from tally.sources.tables import distinct_by_key, read_table
@@ -28,12 +29,17 @@ def _amount() -> Column:
     return F.coalesce(F.col("auth_am"), F.lit(0).cast("decimal(18,2)"))
 
 
-def state_payments(payments: DataFrame, cond: Column | None = None, cols: tuple[str, ...] = ("payment_id", "claimant_id", "rqst_wk_dt", "auth_am")) -> DataFrame:
-    """State payments meeting ``cond``, one row per ``payment_id`` (copies removed after filtering)."""
+def state_payments(
+    payments: DataFrame,
+    cond: Column | None = None,
+    cols: tuple[str, ...] = ("payment_id", "claimant_id", "rqst_wk_dt", "auth_am"),
+    together: list[str] | None = None,
+) -> DataFrame:
+    """State payments meeting ``cond``, one row per ``payment_id`` (copies removed after filtering; ``together`` as in ``distinct_by_key``)."""
     c = F.col("source_cd") == "STATE"
     if cond is not None:
         c = c & cond
-    return distinct_by_key(payments.where(c).select(*cols), "benefit_payments")
+    return distinct_by_key(payments.where(c).select(*cols), "benefit_payments", together)
 
 
 def external_weeks(payments: DataFrame) -> DataFrame:
@@ -202,15 +208,17 @@ def concurrent_program_payments(payments: DataFrame, offset_days: int = EXTERNAL
 def overpaid_benefit_weeks(payments: DataFrame, determinations: DataFrame) -> DataFrame:
     """Claim weeks paid above the weekly benefit of the determination in force on the week's date.
 
-    In force is the latest active determination up to that date; of one day's the largest ``det_id``.  Paid weeks and
-    determinations are first reduced to one row per date and then put in one order per claim and programme, so a week
+    In force is the latest active determination up to that date; of one day's the largest ``det_id``.  Payments are dealt
+    out by claim week, so copies and sums are found where the rows are, and a claim with many payments is spread over its
+    weeks.  Paid weeks and determinations, one row per date, are then put in one order per claim and programme, so a week
     finds its determination without meeting the others.
     """
     keys = ["claimant_id", "claim_id", "program_id"]
-    pays = state_payments(
-        payments, (F.col("status_cd") == "PROC") & F.col("claim_id").isNotNull(), cols=("payment_id", *keys, "rqst_wk_dt", "auth_am")
-    )
-    weeks = pays.groupBy(*keys, F.col("rqst_wk_dt").alias("day")).agg(F.sum(_amount()).cast(MONEY_SUM).alias("paid_am"))
+    week = [*keys, "rqst_wk_dt"]
+    paid = (F.col("status_cd") == "PROC") & F.col("claim_id").isNotNull()
+    pays = state_payments(payments, paid, cols=(*week, "payment_id", "auth_am"), together=week)
+    sums = sum_sorted(pays, week, "payment_id", _amount(), "paid_am")
+    weeks = sums.select(*keys, F.col("rqst_wk_dt").alias("day"), F.col("paid_am").cast(MONEY_SUM))
     active = determinations.where(F.col("mon_det_status_cd") == "ACTV")
     last_of_day = active.groupBy(*keys, F.col("det_dt").alias("day")).agg(F.max_by(F.struct("det_id", "wba_am"), "det_id").alias("det"))
     # On the same date the determination comes first, as its row has no amount.

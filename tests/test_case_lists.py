@@ -261,6 +261,24 @@ def test_overpaid_benefit_weeks(spark, tables_dir):
     assert want and rows(payments.run_overpaid_benefit_weeks(spark, tables_dir)) == want
 
 
+def test_overpaid_weeks_shuffle_payments_once_before_the_ranking(spark, sf001):
+    plan = payments.run_overpaid_benefit_weeks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # Payments by claim week, determinations by day, and both by claim.
+    assert plan.count("Exchange ") == 3
+
+
+def test_overpaid_weeks_with_copies_and_missing_values(spark):
+    # Made-up payments of one week: a copy, one without amount, a repeated id with another amount, and a claimant that is missing.
+    paid = {"payment_id": 1, "claimant_id": 1, "claim_id": 5, "program_id": 1, "rqst_wk_dt": SUNDAY, "auth_am": Decimal("70.00"), "status_cd": "PROC", "source_cd": "STATE"}
+    found = [paid, paid, {**paid, "payment_id": 2, "auth_am": None}, {**paid, "auth_am": Decimal("50.00")}]
+    found += [{**p, "claimant_id": None} for p in found] + [{**paid, "claim_id": None}, {**paid, "status_cd": None}]
+    det = {"det_id": 8, "claimant_id": 1, "claim_id": 5, "program_id": 1, "mon_det_status_cd": "ACTV", "wba_am": Decimal("100.00"), "det_dt": SUNDAY}
+    dets = [det, det, {**det, "claimant_id": None}, {**det, "det_id": 9, "det_dt": SUNDAY + timedelta(1)}]
+    got = rows(payments.overpaid_benefit_weeks(table(spark, "benefit_payments", found), table(spark, "determinations", dets)))
+    assert got == {(c, 5, 1, SUNDAY, Decimal("120.00"), 8, Decimal("100.00"), Decimal("20.00")) for c in (1, None)}
+    assert payments.overpaid_benefit_weeks(table(spark, "benefit_payments", []), table(spark, "determinations", dets)).count() == 0
+
+
 def test_product_revenue_classes(spark, tables_dir):
     earned = [(r.product_id, r.revenue) for r in sales.run_product_revenue(spark, tables_dir).collect() if (r.revenue or 0) > 0]
     total, running, want = sum(r for _, r in earned), Decimal(0), set()
